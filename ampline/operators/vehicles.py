@@ -120,16 +120,22 @@ def latest_order(prefix: str = "") -> list[Column]:
 
 
 def keyed_candidates(raw: DataFrame) -> DataFrame:
-    """Records that have a VIN position, as (vin_key, year_key, candidate struct).
+    """Every record as (vin_key, year_key, has_vin, candidate struct).
 
     The candidate struct starts with the load ordering, so the maximum struct
     per key is the survivor; equal orderings fall back to the record itself,
-    which makes the choice deterministic.
+    which makes the choice deterministic. ``has_vin`` is part of the key so
+    records without a VIN position never join a real group; they are dropped
+    after aggregation (see :func:`survivors`), which keeps the optimizer from
+    copying the JSON parse into an early filter and parsing every row twice.
     """
     parsed = raw.select(json_array("raw_data").alias("rec"), *LINEAGE)
-    return parsed.filter(width(F.col("rec")) > VIN_POS).select(
-        *record_keys(F.col("rec")),
-        F.struct(*latest_order(), F.col("rec")).alias("cand"),
+    rec = F.col("rec")
+    has_vin = width(rec) > VIN_POS
+    return parsed.select(
+        *record_keys(rec),
+        has_vin.alias("has_vin"),
+        F.struct(*latest_order(), rec.alias("rec"), has_vin.alias("has_vin")).alias("cand"),
     )
 
 
@@ -154,13 +160,14 @@ def clean_columns(rec: Column, source_file_name: Column, loaded_at: Column) -> l
 
 
 def survivors(candidates: DataFrame) -> DataFrame:
-    """Keep the newest candidate per (vin_key, year_key).
+    """Keep the newest candidate per (vin_key, year_key) among records with a VIN position.
 
     A grouped maximum rather than a ranked window: the partial aggregate runs
     before the shuffle, so a key holding a large share of all rows is folded
     on the map side instead of landing whole in one task.
     """
-    return candidates.groupBy("vin_key", "year_key").agg(F.max("cand").alias("cand"))
+    best = candidates.groupBy("vin_key", "year_key", "has_vin").agg(F.max("cand").alias("cand"))
+    return best.filter(F.col("cand.has_vin")).select("vin_key", "year_key", "cand")
 
 
 def clean_vehicles(raw: DataFrame) -> DataFrame:
@@ -194,20 +201,26 @@ def fact_registrations(silver: DataFrame) -> DataFrame:
 
 
 def duplicate_key_groups(raw: DataFrame) -> DataFrame:
-    """Raw (VIN, model-year) text pairs held by two or more raw records."""
+    """Raw (VIN, model-year) text pairs held by two or more raw records.
+
+    Records without a VIN position are grouped apart and dropped after the
+    aggregate, on an aggregated flag, so each record is parsed once.
+    """
     parsed = raw.select(json_array("raw_data").alias("rec"), "source_file_name", "loaded_at")
-    keyed = parsed.filter(width(F.col("rec")) > VIN_POS).select(
-        *record_keys(F.col("rec")), "source_file_name", "loaded_at"
+    rec = F.col("rec")
+    keyed = parsed.select(
+        *record_keys(rec), (width(rec) > VIN_POS).alias("has_vin"), "source_file_name", "loaded_at"
     )
     return (
-        keyed.groupBy("vin_key", "year_key")
+        keyed.groupBy("vin_key", "year_key", "has_vin")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct("source_file_name").alias("files"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
+            F.bool_and("has_vin").alias("keep"),
         )
-        .filter(F.col("records") > 1)
+        .filter(F.col("keep") & (F.col("records") > 1))
         .select(
             F.col("vin_key").alias("vin"),
             F.col("year_key").alias("model_year"),
@@ -271,47 +284,49 @@ def late_loads(raw: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-REVISION_FIELDS = FIELD_NAMES[1:]
-
-
 def vehicle_revisions(raw: DataFrame) -> DataFrame:
     """Raw (VIN, model-year) groups whose records differ, and which fields changed.
 
-    A field changed when its verbatim values (absent counts as JSON null) are
-    not all equal within the group: two different texts, or text next to null.
+    Record texts are compared by a 128-bit digest and field values by 64-bit
+    hashes (absent and JSON null share one value), so no text travels
+    through a shuffle. Rows are first reduced to one per distinct text of a
+    key, whose fields are equal by construction; per key, the number of
+    those rows is the revision count, and a field changed when its smallest
+    and largest hash differ. Distinct loads are counted alongside.
     """
     parsed = raw.select(json_array("raw_data").alias("rec"), "raw_data", "source_file_name", "loaded_at")
     rec = F.col("rec")
-    keyed = parsed.filter(width(rec) > VIN_POS).select(
+    keys = ["vin_key", "year_key", "has_vin"]
+    names = [name for name, _, _ in VEHICLE_FIELDS[1:]]
+    keyed = parsed.select(
         *record_keys(rec),
-        "raw_data",
-        F.struct("source_file_name", "loaded_at").alias("load"),
-        *[position(rec, pos).alias(name) for name, pos, _ in VEHICLE_FIELDS[1:]],
+        (width(rec) > VIN_POS).alias("has_vin"),
+        F.md5("raw_data").alias("text"),
+        F.xxhash64("source_file_name", "loaded_at", F.col("loaded_at").isNull()).alias("load"),
+        *[
+            F.when(position(rec, pos).isNull(), F.lit(0)).otherwise(F.xxhash64(position(rec, pos))).alias(name)
+            for name, pos, _ in VEHICLE_FIELDS[1:]
+        ],
     )
-    aggs = [
-        F.count_distinct("raw_data").alias("revisions"),
-        F.count_distinct("load").alias("loads"),
-        F.count(F.lit(1)).alias("_n"),
-    ]
-    for name in REVISION_FIELDS:
-        aggs += [F.min(name).alias(f"_min_{name}"), F.max(name).alias(f"_max_{name}"),
-                 F.count(name).alias(f"_cnt_{name}")]
-    grouped = keyed.groupBy("vin_key", "year_key").agg(*aggs).filter(F.col("revisions") > 1)
-    flags = [
-        F.when(
-            (F.col(f"_min_{n}") != F.col(f"_max_{n}"))
-            | ((F.col(f"_cnt_{n}") > 0) & (F.col(f"_cnt_{n}") < F.col("_n"))),
-            F.lit(n),
+    texts = keyed.groupBy(*keys, "text").agg(*[F.min(n).alias(n) for n in names])
+    per_key = (
+        texts.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("revisions"),
+            *[F.min(n).alias(f"lo_{n}") for n in names],
+            *[F.max(n).alias(f"hi_{n}") for n in names],
         )
-        for n in sorted(REVISION_FIELDS)
-    ]
-    changed = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return grouped.select(
-        F.col("vin_key").alias("vin"),
-        F.col("year_key").alias("model_year"),
+        .filter(F.col("has_vin") & (F.col("revisions") > 1))
+    )
+    loads = keyed.select(*keys, "load").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("loads"))
+    out = per_key.join(loads, [per_key[k].eqNullSafe(loads[k]) for k in keys])
+    flags = [F.when(F.col(f"lo_{n}") != F.col(f"hi_{n}"), F.lit(n)) for n in sorted(names)]
+    return out.select(
+        per_key["vin_key"].alias("vin"),
+        per_key["year_key"].alias("model_year"),
         "revisions",
         "loads",
-        changed.alias("changed_fields"),
+        F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("changed_fields"),
     )
 
 
