@@ -270,13 +270,15 @@ FOLDER_DATE = r"(^|/)(\d{4})/(\d{2})/(\d{2})(/|$)"
 def late_loads(raw: DataFrame, days: int = 30) -> DataFrame:
     """Loads that happened more than ``days`` after the date in their folder path."""
     ymd = [F.regexp_extract("source_file_name", FOLDER_DATE, i) for i in (2, 3, 4)]
-    folder_date = F.to_date(F.concat_ws("-", *ymd), "yyyy-MM-dd")
+    # Impossible dates such as 2024/13/45 count as no folder date.
+    folder_date = F.try_to_timestamp(F.concat_ws("-", *ymd), F.lit("yyyy-MM-dd")).cast("date")
     loads = (
         raw.filter(F.col("loaded_at").isNotNull())
         .groupBy("source_file_name", "loaded_at")
         .agg(F.count(F.lit(1)).alias("records"))
         .filter(F.col("source_file_name").rlike(FOLDER_DATE))
         .withColumn("folder_date", folder_date)
+        .filter(F.col("folder_date").isNotNull())
         .withColumn("lag_days", F.datediff(F.to_date("loaded_at"), F.col("folder_date")).cast("bigint"))
     )
     return loads.filter(F.col("lag_days") > days).select(
