@@ -22,7 +22,6 @@ from ampline.operators.vehicles import (
     MAKE_POS,
     PHEV_TEXT,
     VIN_POS,
-    duplicate_key_groups,
     width,
 )
 
@@ -143,12 +142,30 @@ def missing_text(rec: Column, pos: int) -> Column:
 
 
 def bronze_vehicle_counts(raw: DataFrame) -> DataFrame:
-    """One row: raw rows, rows missing a VIN, rows missing a make."""
-    rec = json_array("raw_data")
-    return raw.select(rec.alias("rec")).agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(missing_text(F.col("rec"), VIN_POS)).alias("vin_failed"),
-        F.count_if(missing_text(F.col("rec"), MAKE_POS)).alias("make_failed"),
+    """One row: raw rows, rows missing a VIN, rows missing a make, duplicate key groups.
+
+    One scan: records are first counted per raw (VIN, model-year) key with
+    map-side partial aggregation, and the per-key counts are then summed, so
+    the duplicate-group count costs no second pass over the records.
+    """
+    rec = F.col("rec")
+    keyed = raw.select(json_array("raw_data").alias("rec")).select(
+        position(rec, VIN_POS).alias("vin_key"),
+        position(rec, 13).alias("year_key"),
+        (width(rec) > VIN_POS).alias("has_vin"),
+        missing_text(rec, VIN_POS).alias("no_vin"),
+        missing_text(rec, MAKE_POS).alias("no_make"),
+    )
+    per_key = keyed.groupBy("vin_key", "year_key", "has_vin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("no_vin").alias("no_vin"),
+        F.count_if("no_make").alias("no_make"),
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("no_vin"), F.lit(0)).cast("bigint").alias("vin_failed"),
+        F.coalesce(F.sum("no_make"), F.lit(0)).cast("bigint").alias("make_failed"),
+        F.count_if(F.col("has_vin") & (F.col("n") > 1)).alias("duplicate_groups"),
     )
 
 
@@ -185,9 +202,7 @@ def reconcile_flatten(staged: DataFrame, raw: DataFrame, run_id: str, now: objec
 
 def bronze_vehicle_checks(raw: DataFrame, staged: DataFrame, run_id: str, now: object | None = None) -> DataFrame:
     """Missing VIN, missing make, duplicate VIN-year groups and staging reconciliation."""
-    counts = bronze_vehicle_counts(raw)
-    dups = duplicate_key_groups(raw).agg(F.count(F.lit(1)).alias("duplicate_groups"))
-    scalars = with_scalars(with_scalars(counts, dups), staged_record_total(staged))
+    scalars = with_scalars(bronze_vehicle_counts(raw), staged_record_total(staged))
     t = F.col("total_rows")
     vin_f, make_f, groups = F.col("vin_failed"), F.col("make_failed"), F.col("duplicate_groups")
     make_rate = pass_rate(t, make_f)

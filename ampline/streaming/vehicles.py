@@ -44,33 +44,77 @@ def incremental_clean_vehicles(spark: SparkSession, raw: DataFrame, silver: str,
     """Keep Silver vehicles current as raw records stream in.
 
     A streaming grouped maximum keeps, per raw (VIN, model year) key, the
-    current survivor in the state store; each micro-batch emits only keys
-    whose survivor changed, and those replace their rows in the Silver
-    table. A late record with an older load time never wins the maximum.
+    current survivor in the state store; each micro-batch emits only the keys
+    whose survivor changed. Those rows are appended as the batch's own
+    partition of the update log (rewritten whole on a retry), so a batch
+    costs what changed, never a rewrite of Silver. :func:`read_silver` keeps
+    the newest row per key; :func:`compact_silver` folds the log into a base.
+    A late record with an older load time never wins the maximum.
     """
     best = vehicles.survivors(vehicles.keyed_candidates(raw))
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
+    def append(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(
             *SILVER_KEYS,
             *vehicles.clean_columns(F.col("cand.rec"), F.col("cand.source_file_name"), F.col("cand.loaded_at")),
         )
-        upsert_version(spark, silver, epoch_id, rows, SILVER_KEYS)
+        rows.write.mode("overwrite").parquet(os.path.join(silver, "updates", f"epoch={epoch_id}"))
 
-    writer = best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = best.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     return versions.run_until_caught_up(writer)
 
 
+def _silver_rows(spark: SparkSession, silver: str) -> DataFrame | None:
+    """Base rows (epoch -1) plus logged updates newer than the base."""
+    base_v = versions.latest_version(spark, os.path.join(silver, "base"))
+    parts = []
+    if base_v is not None:
+        parts.append(versions.read_version(spark, os.path.join(silver, "base"), base_v).withColumn("epoch", F.lit(-1)))
+    log = os.path.join(silver, "updates")
+    if versions.exists(spark, log):
+        updates = spark.read.parquet(log)
+        if base_v is not None:
+            updates = updates.filter(F.col("epoch") > base_v)
+        parts.append(updates)
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows
+
+
+def _newest_per_key(rows: DataFrame) -> DataFrame:
+    cols = [c for c in rows.columns if c not in SILVER_KEYS and c != "epoch"]
+    newest = rows.groupBy(*SILVER_KEYS).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
+    return newest.select(*SILVER_KEYS, "r.*")
+
+
 def read_silver(spark: SparkSession, silver: str) -> DataFrame | None:
-    df = versions.read_latest(spark, silver)
-    return None if df is None else df.drop(*SILVER_KEYS)
+    """The Silver table: the newest logged row of every key."""
+    rows = _silver_rows(spark, silver)
+    return None if rows is None else _newest_per_key(rows).drop(*SILVER_KEYS)
+
+
+def compact_silver(spark: SparkSession, silver: str) -> None:
+    """Fold the update log into a new base version tagged with the newest epoch."""
+    rows = _silver_rows(spark, silver)
+    if rows is None:
+        return
+    top = rows.agg(F.max("epoch")).first()[0]
+    versions.write_version(spark, os.path.join(silver, "base"), int(top), {"data": _newest_per_key(rows)})
 
 
 REGION = ["state", "county", "city"]
 
 
 def stream_region_counts(spark: SparkSession, raw: DataFrame, table: str, checkpoint: str) -> list:
-    """Running count of raw records per normalised state, county and city."""
+    """Running count of raw records per normalised state, county and city.
+
+    The running counts live in the stream's state store; each micro-batch
+    replaces the changed regions in a new version of the table, which holds
+    one row per region (bounded by geography, not by records).
+    """
     rec = json_array("raw_data")
     parsed = raw.select(rec.alias("rec"), "loaded_at").filter(vehicles.width(F.col("rec")) > vehicles.VIN_POS)
     keyed = parsed.select(

@@ -114,6 +114,12 @@ def test_incremental_silver_equals_batch(spark, scratch):
         vehicles.clean_vehicles(raw_df(spark, f1 + f2)))
     ranges = {r.vin: r.electric_range for r in got.collect()}
     assert ranges == {"V1": 200, "V2": 77}
+    vstream.compact_silver(spark, silver)
+    f3 = [(record("V3", "King", "kent", "wa", 2022, "zest", "two", BEV, "Eligible", 5), "f3", 0, "2024-03-01 00:00:00")]
+    land(spark, raw_df(spark, f3), src, "f3", 3)
+    vstream.incremental_clean_vehicles(spark, vstream.raw_stream(spark, src, 1), silver, os.path.join(scratch, "chk"))
+    assert rows_of(vstream.read_silver(spark, silver).select(*vehicles.SILVER_COLUMNS)) == rows_of(
+        vehicles.clean_vehicles(raw_df(spark, f1 + f2 + f3)))
 
 
 def test_region_counts_do_not_double_count(spark, scratch):
