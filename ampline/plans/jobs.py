@@ -22,7 +22,7 @@ from ampline.operators import (
     stations,
     vehicles,
 )
-from ampline.plans.lakehouse import Lakehouse, lakehouse
+from ampline.plans.lakehouse import Lakehouse, lakehouse, rebuild
 from ampline.sources import documents
 from ampline.sources.sinks import export_table, materialize, write_run_partition
 from ampline.sources.tables import DLQ_COLUMNS
@@ -432,8 +432,12 @@ def approx_run_duration_percentiles(spark: SparkSession, root: str) -> DataFrame
 
 def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     """Bring Silver vehicles, fact, station dimension and the four Gold
-    aggregates up to date in one run; one row per table with its row count."""
-    lh = _lh(spark, root)
+    aggregates up to date in one run; one row per table with its row count.
+
+    Every table is rebuilt from the current inputs into a fresh folder, which
+    then serves the session's later jobs.
+    """
+    lh = rebuild(spark, root)
     lh.silver_vehicles()
     lh.fact()
     lh.dimension()

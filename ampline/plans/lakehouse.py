@@ -103,9 +103,21 @@ _OPEN_LOCK = threading.Lock()
 
 
 def lakehouse(spark: SparkSession, source: str) -> Lakehouse:
-    """The session's lakehouse for ``source``, created on first use."""
+    """The session's lakehouse for ``source``, created on first use.
+
+    Derived tables reflect the inputs as they were when first built; use
+    :func:`rebuild` to bring them up to date with new input.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(source))
     with _OPEN_LOCK:
         if key not in _OPEN:
             _OPEN[key] = Lakehouse(spark, source)
         return _OPEN[key]
+
+
+def rebuild(spark: SparkSession, source: str) -> Lakehouse:
+    """A new lakehouse for ``source`` (fresh folder), made the session's current one."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(source))
+    with _OPEN_LOCK:
+        _OPEN[key] = Lakehouse(spark, source)
+        return _OPEN[key]

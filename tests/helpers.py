@@ -1,4 +1,8 @@
-"""Small builders for test tables."""
+"""Small builders for test tables.
+
+Every vehicle, station, check and quarantine row built here is made up for
+the tests.
+"""
 
 from __future__ import annotations
 
