@@ -273,7 +273,8 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     new = resolved.select(
         F.col("snapshot_at").alias("at"), KEY, _payload().alias("new_img")
     )
-    old = resolved.join(F.broadcast(nxt), "snapshot_at").filter(F.col("next_at").isNotNull()).select(
+    # One row per snapshot copy; adaptive execution broadcasts it when small.
+    old = resolved.join(nxt, "snapshot_at").filter(F.col("next_at").isNotNull()).select(
         F.col("next_at").alias("at"), KEY, _payload().alias("old_img")
     )
     pair = new.join(old, ["at", KEY], "full_outer")
