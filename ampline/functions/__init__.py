@@ -2,7 +2,6 @@
 
 from ampline.functions.json_fields import (
     json_array,
-    json_text_or_null,
     position,
     whole_number,
 )
@@ -12,7 +11,6 @@ from ampline.functions.ids import stable_id
 
 __all__ = [
     "json_array",
-    "json_text_or_null",
     "position",
     "whole_number",
     "ratio_half_up",

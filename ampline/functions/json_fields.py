@@ -32,8 +32,3 @@ def whole_number(text: Column) -> Column:
     instead of truncating; text that is not a number becomes NULL.
     """
     return text.try_cast("decimal(38,0)").cast("bigint")
-
-
-def json_text_or_null(col: Column) -> Column:
-    """Identity for text columns holding JSON; kept as a named hook."""
-    return col

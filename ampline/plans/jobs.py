@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ampline.operators import (
     approx,
@@ -47,7 +48,8 @@ def _appended(lh: Lakehouse, df: DataFrame, table: str, run_id: str) -> DataFram
     """Write ``df`` as run ``run_id`` of audit table ``table``; return that run's rows."""
     path = lh.path(table)
     write_run_partition(df, path, run_id)
-    back = lh.spark.read.schema(df.schema.add("run_partition", "string")).parquet(path)
+    schema = StructType(df.schema.fields + [StructField("run_partition", StringType())])
+    back = lh.spark.read.schema(schema).parquet(path)
     return back.filter(F.col("run_partition") == run_id).drop("run_partition")
 
 

@@ -42,9 +42,3 @@ def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
         .partitionBy("run_partition")
         .parquet(path)
     )
-
-
-def read_run_partitions(df_schema_source: DataFrame, path: str) -> DataFrame:
-    """Read a table written with :func:`write_run_partition`, without the partition column."""
-    spark = df_schema_source.sparkSession
-    return spark.read.parquet(path).drop("run_partition")

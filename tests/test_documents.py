@@ -73,3 +73,22 @@ def test_read_json_files_from_landing_folder(spark, scratch):
         spark.createDataFrame([(json.dumps(x, separators=(",", ":")),) for x in
                                [["g0", 0, None], ["h0", 0, None], ["h1", 1, None], ["r0", 0, None], ["r1", 1, None]]],
                               "raw_data string"))
+
+
+def test_file_stream_ingest_loads_each_file_once(spark, scratch):
+    from ampline.streaming import ingest
+
+    landing = os.path.join(scratch, "landing", "2024", "03", "01")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "one.json"), "w") as f:
+        json.dump(_doc(2), f)
+    with gzip.open(os.path.join(landing, "two.json.gz"), "wt") as f:
+        json.dump([_doc(1, "g"), {"data": []}], f)
+    staging = os.path.join(scratch, "staging")
+    chk = os.path.join(scratch, "chk")
+    root = os.path.join(scratch, "landing")
+    ingest.ingest_stream(spark, ingest.landing_stream_from_files(spark, root), staging, chk)
+    ingest.ingest_stream(spark, ingest.landing_stream_from_files(spark, root), staging, chk)
+    staged = ingest.read_staging(spark, staging)
+    got = sorted((os.path.basename(r.source_file_name), r.doc_index, r.record_count) for r in staged.collect())
+    assert got == [("one.json", 0, 2), ("two.json.gz", 0, 1), ("two.json.gz", 1, 0)]
