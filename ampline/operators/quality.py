@@ -410,3 +410,83 @@ def assertion_summary(assertions: DataFrame) -> DataFrame:
     return assertions.agg(F.count_if(F.col("failures") != 0).alias("failures")).select(
         "failures", (F.col("failures") != 0).alias("should_warn"), (F.col("failures") != 0).alias("should_error")
     )
+
+
+# ---------------------------------------------------------------- reusable checks
+
+
+class Policy:
+    """How a check turns failures into a status.
+
+    ``on_failure`` is the status when any row fails; with ``pass_at`` set the
+    status is graded on the pass rate instead (PASS at or above ``pass_at``,
+    WARN at or above ``warn_at``, else FAIL). ``with_rate`` says whether the
+    result reports a pass rate; ``threshold`` is logged with the result.
+    """
+
+    def __init__(self, on_failure: str = "WARN", pass_at: float | None = None, warn_at: float | None = None,
+                 threshold: float = 100, with_rate: bool = True):
+        self.on_failure = on_failure
+        self.pass_at = pass_at
+        self.warn_at = warn_at if warn_at is not None else pass_at
+        self.threshold = threshold
+        self.with_rate = with_rate
+
+
+def grade(checked: Column, failed: Column, policy: Policy) -> tuple[Column | None, Column]:
+    """(pass rate or None, status) for ``failed`` of ``checked`` rows under ``policy``."""
+    rate = pass_rate(checked, failed)
+    if policy.pass_at is not None:
+        return rate, graded(rate, policy.pass_at, policy.warn_at)
+    return (rate if policy.with_rate else None), pass_if_zero(failed, policy.on_failure)
+
+
+def _single_check(df: DataFrame, name: str, table: str | None, layer: str, check_type: str, policy: Policy,
+                  failing: Column, details: dict[str, Column] | None = None) -> DataFrame:
+    counts = df.agg(F.count(F.lit(1)).alias("checked"), F.count_if(failing).alias("failed"))
+    rate, status = grade(F.col("checked"), F.col("failed"), policy)
+    detail = _json(**(details or {}), failed=F.col("failed"), checked=F.col("checked"))
+    row = check_row(name, table, layer, check_type, F.col("checked"), F.col("failed"), rate, status,
+                    policy.threshold, detail)
+    return counts.select(F.inline(F.array(row)))
+
+
+def check_missing(df: DataFrame, column: str, name: str, table: str | None = None, layer: str = "BRONZE",
+                  policy: Policy = Policy(), empty_is_missing: bool = False) -> DataFrame:
+    """One result row: rows whose ``column`` is NULL (or empty text, if asked)."""
+    c = F.col(column)
+    failing = c.isNull() | (c.cast("string") == F.lit("")) if empty_is_missing else c.isNull()
+    return _single_check(df, name, table, layer, "NULL_CHECK", policy, failing, {"column": F.lit(column)})
+
+
+def check_range(df: DataFrame, column: str, lo: float, hi: float, name: str, table: str | None = None,
+                layer: str = "BRONZE", policy: Policy = Policy()) -> DataFrame:
+    """One result row: non-null values of ``column`` outside ``lo``..``hi`` inclusive."""
+    return _single_check(df, name, table, layer, "RANGE_CHECK", policy, outside(F.col(column), lo, hi),
+                         {"column": F.lit(column), "valid_range": F.lit(f"{lo}-{hi}")})
+
+
+def check_duplicates(df: DataFrame, keys: list[str], name: str, table: str | None = None, layer: str = "BRONZE",
+                     policy: Policy = Policy(with_rate=False, threshold=0)) -> DataFrame:
+    """One result row: key groups held by more than one row (NULL keys form groups)."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("checked"),
+                         F.count_if(F.col("n") > 1).alias("failed"))
+    rate, status = grade(F.col("checked"), F.col("failed"), policy)
+    row = check_row(name, table, layer, "DUPLICATE_CHECK", F.col("checked"), F.col("failed"), rate, status,
+                    policy.threshold, _json(duplicate_groups=F.col("failed")))
+    return counts.select(F.inline(F.array(row)))
+
+
+def as_results(checks: list[DataFrame], run_id: str, now: object | None = None) -> DataFrame:
+    """Stack single-check rows into logged results with ids, run id and time."""
+    rows = checks[0]
+    for c in checks[1:]:
+        rows = rows.unionByName(c)
+    return rows.select(
+        stable_id(F.lit(run_id), F.col("check_name")).alias("dq_id"),
+        F.lit(run_id).alias("run_id"),
+        *RESULT_FIELDS[:-1],
+        timestamp_value(now).alias("checked_at"),
+        "details",
+    ).select(*RESULT_COLUMNS)

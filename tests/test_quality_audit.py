@@ -166,3 +166,19 @@ def test_silver_and_comprehensive_checks(spark):
     assert comp == {"RECORD_WIDTH": (2, 2, "FAIL", "BRONZE"), "EV_TYPE_DOMAIN": (3, 2, "WARN", "SILVER"),
                     "FRESHNESS_LOADED_AT": (1, 0, "PASS", "SILVER"),
                     "CITY_STATION_REFERENCE": (5, 2, "WARN", "GOLD")}
+
+
+def test_reusable_checks(spark):
+    df = spark.createDataFrame([(1, "a", 5), (2, "", 600), (2, None, None), (None, "b", 10)],
+                               "id bigint, name string, power bigint")
+    res = quality.as_results([
+        quality.check_missing(df, "name", "NAME_MISSING", "T", policy=quality.Policy("FAIL"), empty_is_missing=True),
+        quality.check_range(df, "power", 1, 500, "POWER_RANGE", "T"),
+        quality.check_duplicates(df, ["id"], "ID_DUPLICATES", "T"),
+        quality.check_missing(df, "id", "ID_MISSING", "T", policy=quality.Policy(pass_at=95, warn_at=70)),
+    ], "run", NOW)
+    got = {r.check_name: (r.rows_checked, r.rows_failed, None if r.pass_rate is None else str(r.pass_rate), r.status)
+           for r in res.collect()}
+    assert got == {"NAME_MISSING": (4, 2, "50.00", "FAIL"), "POWER_RANGE": (4, 1, "75.00", "WARN"),
+                   "ID_DUPLICATES": (4, 1, None, "WARN"), "ID_MISSING": (4, 1, "75.00", "WARN")}
+    assert res.select("dq_id").distinct().count() == 4
