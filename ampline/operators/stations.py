@@ -314,7 +314,8 @@ def snapshot_changes_in_order(diff: DataFrame) -> DataFrame:
         .when(F.col("cdc_action") == DELETE, 1)
         .otherwise(2)
     )
-    micros = F.unix_micros(F.col("snapshot_at").cast("timestamp"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("snapshot_at"))
     return diff.withColumn("seq", micros * 4 + phase).withColumn("captured_at", F.col("snapshot_at"))
 
 

@@ -198,3 +198,25 @@ def test_change_activity(spark):
 
 def test_payload_defaults_cover_all_columns():
     assert list(STATION_DEFAULTS) == stations.PAYLOAD
+
+
+def test_rebuild_from_snapshots_law_on_tables(spark, data_dir):
+    from ampline.plans import jobs
+
+    root = f"{data_dir}/sf0.01"
+    snaps = jobs.lakehouse(spark, root).table("station_snapshots")
+    resolved = {}
+    for r in stations.resolve_snapshot_duplicates(snaps).collect():
+        resolved.setdefault(r.snapshot_at, {})[r.station_id] = tuple(getattr(r, c) for c in PAYLOAD_ORDER)
+    times = sorted(resolved)
+    expected_live = {}
+    for sid, payload in resolved[times[-1]].items():
+        first = next(i for i, t in enumerate(times) if sid in resolved[t])
+        if all(sid in resolved[t] for t in times[first:]):
+            expected_live[sid] = payload
+    state = stations.rebuild_from_snapshots(snaps)
+    live = {r.station_id: tuple(getattr(r, c) for c in PAYLOAD_ORDER)
+            for r in state.filter(~F.col("is_deleted")).collect()}
+    assert live == expected_live
+    ever = set().union(*[set(v) for v in resolved.values()])
+    assert {r.station_id for r in state.collect()} == ever
