@@ -352,3 +352,34 @@ def network_summary(dim: DataFrame) -> DataFrame:
         F.count_distinct("city", "state").alias("cities"),
         F.count_distinct("state").alias("states"),
     )
+
+
+def range_trend_by_type(fact: DataFrame, years: tuple[int, int] = GROWTH_YEARS) -> DataFrame:
+    """Per model year (within ``years``) and short EV type: registrations and
+    the mean and largest known electric range, to follow battery progress."""
+    lo, hi = years
+    return (
+        fact.filter(F.col("model_year").between(lo, hi))
+        .groupBy("model_year", "ev_type_short")
+        .agg(
+            F.count(F.lit(1)).alias("registrations"),
+            F.count("electric_range").alias("known_ranges"),
+            F.avg(F.col("electric_range").cast("double")).alias("avg_range"),
+            F.max("electric_range").alias("max_range"),
+        )
+    )
+
+
+def tier_mix_by_state(dim: DataFrame) -> DataFrame:
+    """Per state: published stations and ports of each charging tier, and the
+    share of ports that are DC fast, to compare fast-charging build-out."""
+    fast = F.col("charging_tier") == F.lit(TIERS[0])
+    g = dim.groupBy("state").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.count_if(fast).alias("dc_fast_stations"),
+        F.count_if(F.col("charging_tier") == F.lit(TIERS[1])).alias("level2_fast_stations"),
+        F.count_if(F.col("charging_tier") == F.lit(TIERS[2])).alias("level2_standard_stations"),
+        F.coalesce(F.sum("num_ports"), F.lit(0)).cast("bigint").alias("ports"),
+        F.coalesce(F.sum(F.when(fast, F.col("num_ports"))), F.lit(0)).cast("bigint").alias("dc_fast_ports"),
+    )
+    return g.withColumn("dc_fast_port_pct", ratio_half_up(F.col("dc_fast_ports"), F.col("ports"), 1, 100))

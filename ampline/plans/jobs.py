@@ -274,6 +274,14 @@ def yoy_growth_by_county(spark: SparkSession, root: str) -> DataFrame:
     return metrics.yoy_growth_by_county(_lh(spark, root).fact())
 
 
+def range_trend_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.range_trend_by_type(_lh(spark, root).fact())
+
+
+def tier_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.tier_mix_by_state(_lh(spark, root).dimension())
+
+
 def utility_registrations(spark: SparkSession, root: str) -> DataFrame:
     return metrics.utility_registrations(_lh(spark, root).fact())
 
