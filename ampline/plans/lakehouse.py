@@ -21,6 +21,22 @@ from ampline.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
 
+# Tables whose rows are JSON text that jobs parse.
+PARSED_TABLES = {"ev_raw_records", "ev_landing_docs"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    JSON parsing is CPU-bound, and a table stored as a single large row group
+    is read by one task. A scan that already has at least as many splits as
+    cores, as any large table has, is returned unchanged: no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 # Broadcast the station dimension only when it is at most this many rows.
 DIM_BROADCAST_ROWS = 200_000
 
@@ -38,7 +54,8 @@ class Lakehouse:
 
     # -- inputs
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source, name)
+        df = read_table(self.spark, self.source, name)
+        return spread(df) if name in PARSED_TABLES else df
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.work, *parts)
