@@ -92,3 +92,16 @@ def test_file_stream_ingest_loads_each_file_once(spark, scratch):
     staged = ingest.read_staging(spark, staging)
     got = sorted((os.path.basename(r.source_file_name), r.doc_index, r.record_count) for r in staged.collect())
     assert got == [("one.json", 0, 2), ("two.json.gz", 0, 1), ("two.json.gz", 1, 0)]
+
+
+def test_invalid_utf8_byte_is_tolerated(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    # Made-up document with one deliberately corrupted byte inside a text value.
+    body = json.dumps(_doc(2)).replace('"made up"', '"made \\u00e9 up"').encode()
+    body = body.replace(b"made", b"ma\xffde", 1)
+    with open(os.path.join(folder, "bad.json"), "wb") as f:
+        f.write(body)
+    staged = documents.stage_documents(documents.read_json_files(spark, folder))
+    assert [r.record_count for r in staged.collect()] == [2]
+    assert documents.flatten_records(staged).count() == 2

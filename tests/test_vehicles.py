@@ -157,3 +157,22 @@ def test_city_spellings(raw):
     got = {r.raw_city: (r.clean_city, r.records) for r in vehicles.city_spellings(raw).collect()}
     assert got["SEATTLE"] == ("Seattle", 1) and got["seattle"] == ("Seattle", 2)
     assert got["sedro-woolley"] == ("Sedro-Woolley", 1)
+
+
+def test_numbers_and_flags_edge_cases(spark):
+    import json as _json
+
+    head = ["r", "u", 0, 1, None, 2, None, "{ }"]
+    rows = [
+        (_json.dumps(head + ["A1", "c", "x", "WA", "1", 2021.0, "m", "n", "Battery Electric Vehicle (BEV)",
+                             "Not Eligible", "12.5", "abc", 7, "d", "p", "u", "t"]), "f", 0, "2024-01-01 00:00:00"),
+        (_json.dumps(head + ["A2", "c", "x", "WA", "1", "2022", "m", "n", "battery electric vehicle (bev)",
+                             None, 0, "0", "7", "d", "p", "u", "t"]), "f", 1, "2024-01-01 00:00:00"),
+    ]
+    fact = {r.vin: r for r in vehicles.fact_registrations(vehicles.clean_vehicles(raw_df(spark, rows))).collect()}
+    a1, a2 = fact["A1"], fact["A2"]
+    # A fraction rounds like a SQL number; text that is not a number becomes NULL.
+    assert (a1.electric_range, a1.base_msrp, a1.model_year, a1.legislative_district) == (13, None, 2021, 7)
+    assert (a1.ev_type_short, a1.is_cafv_eligible) == ("BEV", True)  # "Not Eligible" contains "Eligible"
+    assert (a2.ev_type_short, a2.is_cafv_eligible) == ("PHEV", False)  # case matters; NULL is not eligible
+    assert (a2.electric_range, a2.base_msrp) == (None, None)
