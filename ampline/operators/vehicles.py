@@ -119,7 +119,7 @@ def latest_order(prefix: str = "") -> list[Column]:
     ]
 
 
-def keyed_candidates(raw: DataFrame) -> DataFrame:
+def keyed_candidates(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Every record as (vin_key, year_key, has_vin, candidate struct).
 
     The candidate struct starts with the load ordering, so the maximum struct
@@ -128,10 +128,14 @@ def keyed_candidates(raw: DataFrame) -> DataFrame:
     records without a VIN position never join a real group; they are dropped
     after aggregation (see :func:`survivors`), which keeps the optimizer from
     copying the JSON parse into an early filter and parsing every row twice.
+    With ``strict`` a JSON-null or empty VIN counts as missing too.
     """
     parsed = raw.select(json_array("raw_data").alias("rec"), *LINEAGE)
     rec = F.col("rec")
     has_vin = width(rec) > VIN_POS
+    if strict:
+        vin = position(rec, VIN_POS)
+        has_vin = has_vin & vin.isNotNull() & (vin != F.lit(""))
     return parsed.select(
         *record_keys(rec),
         has_vin.alias("has_vin"),
@@ -170,15 +174,15 @@ def survivors(candidates: DataFrame) -> DataFrame:
     return best.filter(F.col("cand.has_vin")).select("vin_key", "year_key", "cand")
 
 
-def clean_vehicles(raw: DataFrame) -> DataFrame:
+def clean_vehicles(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Silver vehicles: latest load per raw VIN and raw model year, cleaned.
 
     Records shorter than 9 elements are dropped; JSON-null and empty VINs
-    stay. County, make and model are trimmed and upper-cased, city trimmed and
+    stay unless ``strict`` is set, which drops them as well. County, make and model are trimmed and upper-cased, city trimmed and
     title-cased, state upper-cased without trimming, and a range or price of 0
     (unknown) becomes NULL.
     """
-    best = survivors(keyed_candidates(raw))
+    best = survivors(keyed_candidates(raw, strict))
     return best.select(
         *clean_columns(F.col("cand.rec"), F.col("cand.source_file_name"), F.col("cand.loaded_at"))
     )

@@ -176,3 +176,8 @@ def test_numbers_and_flags_edge_cases(spark):
     assert (a1.ev_type_short, a1.is_cafv_eligible) == ("BEV", True)  # "Not Eligible" contains "Eligible"
     assert (a2.ev_type_short, a2.is_cafv_eligible) == ("PHEV", False)  # case matters; NULL is not eligible
     assert (a2.electric_range, a2.base_msrp) == (None, None)
+
+
+def test_strict_drops_null_and_empty_vins(raw):
+    keys = {(r.vin, r.model_year) for r in vehicles.clean_vehicles(raw, strict=True).collect()}
+    assert keys == {("V1", 2020), ("V1", 2021), ("V2", 2021), ("V3", 2023)}
