@@ -8,12 +8,13 @@ in a fresh folder under the session's checkpoint root; call the
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampline.operators import quality, stations
+from ampline.operators import audit, quality, stations
 from ampline.plans.lakehouse import lakehouse
 from ampline.session import fresh_folder
 from ampline.sources.tables import SCHEMAS, table_path
@@ -105,35 +106,62 @@ def streaming_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_bronze_cycle(spark: SparkSession, root: str, run_id: str = "hourly") -> DataFrame:
     """Flatten new staged documents, merge station changes, then run the Bronze
-    gate; a step with no new input is skipped. One row per step."""
+    gate; a step with no new input is skipped.
+
+    Returns the cycle's run log: one row per step with its status (RAN or
+    SKIPPED), rows affected, start and end times, whole-second duration and
+    the user that ran it.
+    """
     work = fresh_folder(spark, "hourly")
     staging, raw_out = os.path.join(work, "staging"), os.path.join(work, "raw_new")
     lh = lakehouse(spark, root)
     steps = []
-    ingest.ingest_stream(spark, _stream(spark, root, "ev_landing_docs"), staging, os.path.join(work, "_chk_ingest"))
-    flat = versions.input_rows(ingest.flatten_stream(spark, staging, raw_out, os.path.join(work, "_chk_flatten")))
-    steps.append(("flatten_staged_documents", "RAN" if flat else "SKIPPED", flat))
+
+    def step(name: str, run) -> int:
+        started = datetime.datetime.now()
+        rows = run()
+        steps.append((name, "SKIPPED" if rows is None else "RAN", rows or 0, started, datetime.datetime.now()))
+        return rows or 0
+
+    def flatten() -> int | None:
+        ingest.ingest_stream(spark, _stream(spark, root, "ev_landing_docs"), staging, os.path.join(work, "_chk_ingest"))
+        n = versions.input_rows(ingest.flatten_stream(spark, staging, raw_out, os.path.join(work, "_chk_flatten")))
+        return n or None
+
     state = os.path.join(work, "state")
-    merged = versions.input_rows(
-        changes.apply_changes_stream(
-            spark, _stream(spark, root, "station_changes", 1), state, os.path.join(work, "_chk_merge")
+
+    def merge() -> int | None:
+        n = versions.input_rows(
+            changes.apply_changes_stream(
+                spark, _stream(spark, root, "station_changes", 1), state, os.path.join(work, "_chk_merge")
+            )
         )
-    )
-    steps.append(("merge_station_changes", "RAN" if merged else "SKIPPED", merged))
-    if flat or merged:
+        return n or None
+
+    flat = step("flatten_staged_documents", flatten)
+    merged = step("merge_station_changes", merge)
+
+    def gate() -> int | None:
+        if not (flat or merged):
+            return None
         raw = lh.table("ev_raw_records").unionByName(ingest.read_flattened(spark, raw_out))
         now = raw.agg(F.max("loaded_at")).first()[0]
         staged = ingest.read_staging(spark, staging)
         v = quality.bronze_vehicle_checks(raw, staged, run_id, now)
         st = changes.current_state(spark, state)
         s = quality.bronze_station_checks(st, stations.latest_snapshot(lh.table("station_snapshots")), run_id, now)
-        results = v.unionByName(s)
-        results.write.mode("overwrite").parquet(os.path.join(work, "dq_results"))
-        failed = spark.read.parquet(os.path.join(work, "dq_results")).filter(F.col("status") != "PASS").count()
-        steps.append(("bronze_quality_gate", "RAN", failed))
-    else:
-        steps.append(("bronze_quality_gate", "SKIPPED", 0))
-    return spark.createDataFrame(steps, "step string, status string, rows bigint")
+        v.unionByName(s).write.mode("overwrite").parquet(os.path.join(work, "dq_results"))
+        return spark.read.parquet(os.path.join(work, "dq_results")).count()
+
+    step("bronze_quality_gate", gate)
+    log = spark.createDataFrame(
+        steps, "step string, status string, rows bigint, started_at timestamp_ntz, completed_at timestamp_ntz"
+    )
+    return log.select(
+        "step", "status", "rows", "started_at", "completed_at",
+        audit.whole_seconds_between("started_at", "completed_at").alias("duration_seconds"),
+        F.current_user().alias("executed_by"),
+    )
 
 
 __all__ = [

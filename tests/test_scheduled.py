@@ -33,7 +33,9 @@ def test_hourly_cycle_and_refresh(spark, data_dir):
     steps = {r.step: (r.status, r.rows) for r in streams.hourly_bronze_cycle(spark, root).collect()}
     assert steps["flatten_staged_documents"][0] == "RAN" and steps["flatten_staged_documents"][1] > 0
     assert steps["merge_station_changes"][0] == "RAN"
-    assert steps["bronze_quality_gate"][0] == "RAN"
+    assert steps["bronze_quality_gate"] == ("RAN", 8)
+    log = streams.hourly_bronze_cycle(spark, root).collect()
+    assert all(r.duration_seconds is not None and r.duration_seconds >= 0 and r.executed_by for r in log)
     tables = {r.table_name: r.row_count for r in jobs.refresh_layers(spark, root).collect()}
     assert tables["fact_ev_registrations"] == jobs.build_registration_fact(spark, root).count()
     assert tables["agg_ev_yoy_growth"] == jobs.ev_yoy_growth(spark, root).count()
