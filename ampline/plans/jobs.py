@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ampline.functions import json_array, position
 from ampline.operators import (
     approx,
     audit,
@@ -398,27 +399,32 @@ def resolve_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redrive_quarantined_records(spark: SparkSession, root: str) -> DataFrame:
-    """Send redriven vehicle payloads back through the Bronze checks and the
-    Silver build; report per entry whether it now passes."""
+    """Send redriven dead-letter payloads back through the checks they failed.
+
+    Vehicle payloads go through the Bronze VIN and make tests and the Silver
+    build (they must reach Silver); station payloads through the power range.
+    One row per redriven entry: its source, check, the key fields read back
+    from the payload and whether it now passes.
+    """
     lh = _lh(spark, root)
     _, redriven = quarantine.resolve(lh.table("dlq_entries"), lh.table("dlq_decisions"))
-    vehicle_payloads = redriven.filter(F.upper("source_table").contains("RAW_EV_POPULATION"))
-    as_raw = vehicle_payloads.select(
-        "dlq_id", "failed_check", F.col("payload").alias("raw_data"),
-        F.lit("redrive").alias("source_file_name"), F.lit(0).cast("bigint").alias("source_file_row"),
-        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+    is_vehicle = F.upper("source_table").contains("RAW_EV_POPULATION")
+    rec = json_array("payload")
+    veh = redriven.filter(is_vehicle).withColumn("rec", rec).select(
+        "dlq_id", "source_table", "failed_check",
+        position(F.col("rec"), vehicles.VIN_POS).alias("key"),
+        (~quality.missing_text(F.col("rec"), vehicles.VIN_POS)
+         & ~quality.missing_text(F.col("rec"), vehicles.MAKE_POS)
+         & (vehicles.width(F.col("rec")) > vehicles.VIN_POS)).alias("now_passes"),
     )
-    rec = F.col("rec")
-    cleaned = dict(zip(vehicles.SILVER_COLUMNS,
-                       vehicles.clean_columns(rec, F.col("source_file_name"), F.col("loaded_at"))))
-    checked = as_raw.withColumn("rec", vehicles.json_array("raw_data")).select(
-        "dlq_id", "failed_check",
-        (~quality.missing_text(rec, vehicles.VIN_POS)).alias("vin_ok"),
-        (~quality.missing_text(rec, vehicles.MAKE_POS)).alias("make_ok"),
-        (vehicles.width(rec) > vehicles.VIN_POS).alias("reaches_silver"),
-        cleaned["vin"], cleaned["make"], cleaned["model_year"],
+    station = F.from_json("payload", "STATION_ID bigint, POWER_LEVEL_KW bigint")
+    sta = redriven.filter(~is_vehicle).withColumn("s", station).select(
+        "dlq_id", "source_table", "failed_check",
+        F.col("s.STATION_ID").cast("string").alias("key"),
+        F.coalesce(F.col("s.POWER_LEVEL_KW").between(stations.POWER_MIN, stations.POWER_MAX), F.lit(False))
+        .alias("now_passes"),
     )
-    return checked.withColumn("now_passes", F.col("vin_ok") & F.col("make_ok") & F.col("reaches_silver"))
+    return veh.unionByName(sta)
 
 
 def log_run_events(spark: SparkSession, root: str) -> DataFrame:

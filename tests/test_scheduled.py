@@ -49,6 +49,6 @@ def test_redrive_reports_each_redriven_vehicle(spark, data_dir):
     out = jobs.redrive_quarantined_records(spark, root)
     _, redriven = jobs.quarantine.resolve(jobs.lakehouse(spark, root).table("dlq_entries"),
                                           jobs.lakehouse(spark, root).table("dlq_decisions"))
-    vehicles_redriven = redriven.filter(F.upper("source_table").contains("RAW_EV_POPULATION"))
-    assert out.count() == vehicles_redriven.count()
-    assert out.filter(F.col("now_passes")).count() <= out.count()
+    assert out.count() == redriven.count()
+    assert out.select("dlq_id").distinct().count() == out.count()
+    assert out.filter(F.col("now_passes").isNull()).count() == 0
