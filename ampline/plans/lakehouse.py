@@ -32,10 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     is read by one task. A scan that already has at least as many splits as
     cores, as any large table has, is returned unchanged: no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 # Broadcast the station dimension only when it is at most this many rows.
 DIM_BROADCAST_ROWS = 200_000
@@ -119,13 +121,17 @@ _OPEN: dict[tuple[str, str], Lakehouse] = {}
 _OPEN_LOCK = threading.Lock()
 
 
+def _key(spark: SparkSession, source: str) -> tuple[str, str]:
+    return (spark.conf.get("spark.app.id", None) or str(id(spark)), os.path.abspath(source))
+
+
 def lakehouse(spark: SparkSession, source: str) -> Lakehouse:
     """The session's lakehouse for ``source``, created on first use.
 
     Derived tables reflect the inputs as they were when first built; use
     :func:`rebuild` to bring them up to date with new input.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source))
+    key = _key(spark, source)
     with _OPEN_LOCK:
         if key not in _OPEN:
             _OPEN[key] = Lakehouse(spark, source)
@@ -134,7 +140,7 @@ def lakehouse(spark: SparkSession, source: str) -> Lakehouse:
 
 def rebuild(spark: SparkSession, source: str) -> Lakehouse:
     """A new lakehouse for ``source`` (fresh folder), made the session's current one."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source))
+    key = _key(spark, source)
     with _OPEN_LOCK:
         _OPEN[key] = Lakehouse(spark, source)
         return _OPEN[key]
