@@ -58,38 +58,47 @@ def _appended(lh: Lakehouse, df: DataFrame, table: str, run_id: str) -> DataFram
 
 
 def positional_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Typed Bronze view: record positions 8 to 24 as typed columns plus the array width, every raw row kept, nothing cleaned."""
     return vehicles.project_positional(_lh(spark, root).table("ev_raw_records"))
 
 
 def load_preview(spark: SparkSession, root: str) -> DataFrame:
+    """A quick look after a load: five raw records as make, model and model-year text, in no order."""
     return vehicles.preview(_lh(spark, root).table("ev_raw_records"))
 
 
 def duplicate_vin_year_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Raw (VIN, model-year) texts held by two or more raw records, with counts, files and load span."""
     return vehicles.duplicate_key_groups(_lh(spark, root).table("ev_raw_records"))
 
 
 def late_file_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Loads that happened more than 30 days after the date in their landing folder path."""
     return vehicles.late_loads(_lh(spark, root).table("ev_raw_records"))
 
 
 def records_with_wrong_width(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and width, raw records whose array does not have the expected 25 positions."""
     return vehicles.wrong_width_records(_lh(spark, root).table("ev_raw_records"))
 
 
 def city_name_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw city spelling with its cleaned Silver form and how often it occurs."""
     return vehicles.city_spellings(_lh(spark, root).table("ev_raw_records"))
 
 
 def vehicle_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles whose raw records differ between loads, and which fields changed."""
     return vehicles.vehicle_revisions(_lh(spark, root).table("ev_raw_records"))
 
 
 def landed_file_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The landing area: per file name its deliveries, pick-up times, compression, size and shape."""
     return documents.file_listing(_lh(spark, root).table("ev_landing_docs"))
 
 
 def load_file_to_raw(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Load every landed delivery straight into raw records, stamped with one load time; repeats load again."""
     lh = _lh(spark, root)
     landed = lh.table("ev_landing_docs")
     now = now if now is not None else as_of(landed, "loaded_at")
@@ -103,6 +112,7 @@ def staged_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_flatten(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
+    """Records held by staged documents against raw rows, as one logged check with its counts."""
     lh = _lh(spark, root)
     raw = lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
@@ -113,14 +123,17 @@ def reconcile_flatten(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_
 
 
 def clean_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """The Silver vehicle table: typed, cleaned records, newest load per raw VIN and model year."""
     return _lh(spark, root).silver_vehicles()
 
 
 def build_registration_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The Gold registration fact: Silver vehicles with short EV type, clean-fuel flag and registration time."""
     return _lh(spark, root).fact()
 
 
 def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Export the fact and the station dimension as Parquet, replacing earlier exports; returns the fact read back."""
     lh = _lh(spark, root)
     export_table(lh.dimension(), lh.path("export", "dim_charging_stations"))
     return export_table(lh.fact(), lh.path("export", "fact_ev_registrations"))
@@ -130,34 +143,42 @@ def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_station_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The station current state: the change feed merged in order, with soft deletes."""
     return _lh(spark, root).station_state()
 
 
 def diff_station_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The net change feed between consecutive snapshots of the station table."""
     return stations.diff_snapshots(_lh(spark, root).table("station_snapshots"))
 
 
 def rebuild_state_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The station current state rebuilt from the changes between successive snapshots."""
     return stations.rebuild_from_snapshots(_lh(spark, root).table("station_snapshots"))
 
 
 def clean_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Silver stations: live, keyed, power within 1..500 kW, with normalised text."""
     return _lh(spark, root).silver_stations()
 
 
 def build_station_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The station dimension with charging tiers, published only when the Silver assertions pass."""
     return _lh(spark, root).dimension()
 
 
 def station_assertions(spark: SparkSession, root: str) -> DataFrame:
+    """The eight Silver station assertions with failure counts and warn and error flags."""
     return _lh(spark, root).assertions()
 
 
 def accepted_state_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Silver station states outside the accepted codes, with how many stations carry each."""
     return quality.accepted_state_violations(_lh(spark, root).silver_stations())
 
 
 def conform_station_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Latest snapshot rows that satisfy the typed station table; rejected rows are written aside."""
     lh = _lh(spark, root)
     accepted, rejected = stations.conform(stations.latest_snapshot(lh.table("station_snapshots")))
     materialize(rejected, lh.path("pg_raw_charging_stations_rejected"), observe_rows=False)
@@ -165,27 +186,33 @@ def conform_station_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_duplicate_station_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Station ids that occur more than once within one snapshot, with distinct variants."""
     return stations.snapshot_duplicate_ids(_lh(spark, root).table("station_snapshots"))
 
 
 def reconcile_station_state(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows of the latest snapshot against live current-state rows."""
     lh = _lh(spark, root)
     return quality.station_reconciliation(lh.station_state(), stations.latest_snapshot(lh.table("station_snapshots")))
 
 
 def station_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The current station picture: state rows, live rows and ports, live stations per tier."""
     return stations.state_summary(_lh(spark, root).station_state())
 
 
 def station_change_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per change batch: changes by kind, redelivered rows, stations touched and capture span."""
     return stations.change_activity(_lh(spark, root).table("station_changes"))
 
 
 def live_stations_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Live stations, live ports and soft-deleted stations after each change batch."""
     return stations.live_counts_per_batch(_lh(spark, root).table("station_changes"))
 
 
 def network_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per charging network: stations, ports, power and reach."""
     return metrics.network_summary(_lh(spark, root).dimension())
 
 
@@ -193,26 +220,31 @@ def network_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ev_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Regional adoption per state, county and city (Gold table)."""
     lh = _lh(spark, root)
     return _gold(lh, "agg_ev_by_region", lambda: metrics.by_region(lh.fact()))
 
 
 def ev_by_make_model(spark: SparkSession, root: str) -> DataFrame:
+    """Market share per make, model and short EV type (Gold table)."""
     lh = _lh(spark, root)
     return _gold(lh, "agg_ev_by_make_model", lambda: metrics.by_make_model(lh.fact()))
 
 
 def ev_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly registrations for model years 2010 to 2025 with growth over the previous present year (Gold table)."""
     lh = _lh(spark, root)
     return _gold(lh, "agg_ev_yoy_growth", lambda: metrics.yoy_growth(lh.fact()))
 
 
 def charging_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Charging coverage per city with ports counted once per matching registration (Gold table)."""
     lh = _lh(spark, root)
     return _gold(lh, "agg_ev_charging_coverage", lambda: metrics.coverage(lh.fact(), lh.dimension(), "joined"))
 
 
 def charging_coverage_distinct_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Charging coverage per city with each matching station's ports counted once."""
     lh = _lh(spark, root)
     return _gold(
         lh, "agg_ev_charging_coverage_distinct_ports",
@@ -221,77 +253,95 @@ def charging_coverage_distinct_ports(spark: SparkSession, root: str) -> DataFram
 
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard headline: total EVs, BEV share, peak yearly growth and average range."""
     return reports.headline_kpis(ev_by_region(spark, root), ev_yoy_growth(spark, root))
 
 
 def registrations_by_make(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations per non-null make."""
     return reports.by_make(ev_by_make_model(spark, root))
 
 
 def growth_series(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly growth series for charts, in ascending model year."""
     return reports.growth_series(ev_yoy_growth(spark, root))
 
 
 def top_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 cities with the most registrations."""
     return reports.top_regions(ev_by_region(spark, root))
 
 
 def top_models(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 make, model and type groups with the most registrations."""
     return reports.top_models(ev_by_make_model(spark, root))
 
 
 def top_makes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten makes with the most registrations."""
     return reports.top_makes(registrations_by_make(spark, root))
 
 
 def coverage_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Cities with at least one station, ranked by EVs per station."""
     return reports.coverage_ranking(charging_coverage(spark, root))
 
 
 def cities_without_station(spark: SparkSession, root: str) -> DataFrame:
+    """EV cities with no station in the dimension, with their EV counts."""
     lh = _lh(spark, root)
     return metrics.cities_without_station(lh.fact(), lh.dimension())
 
 
 def registrations_with_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Each registration with every station of its city and state; unmatched ones kept."""
     lh = _lh(spark, root)
     return metrics.enrich(lh.fact(), lh.dimension(), broadcast_dim=lh.dimension_is_small())
 
 
 def coverage_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Per EV city and charging tier: EVs, stations, ports and EVs per port."""
     lh = _lh(spark, root)
     return metrics.coverage_by_tier(lh.fact(), lh.dimension())
 
 
 def make_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each make's share of registrations within its state, with its rank."""
     return metrics.make_share_by_state(_lh(spark, root).fact())
 
 
 def top_models_per_county(spark: SparkSession, root: str) -> DataFrame:
+    """The three most registered make and model pairs of each state and county."""
     return metrics.top_models_per_county(_lh(spark, root).fact())
 
 
 def yoy_growth_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly registrations per state and county with growth over the county's previous present year."""
     return metrics.yoy_growth_by_county(_lh(spark, root).fact())
 
 
 def range_trend_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations and known electric range per model year and short EV type."""
     return metrics.range_trend_by_type(_lh(spark, root).fact())
 
 
 def tier_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Stations and ports per charging tier and state, with the DC-fast share of ports."""
     return metrics.tier_mix_by_state(_lh(spark, root).dimension())
 
 
 def utility_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations per electric utility, splitting the multi-utility text."""
     return metrics.utility_registrations(_lh(spark, root).fact())
 
 
 def sample_registrations(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample of the registration fact (each row kept with probability ``fraction``)."""
     return reports.sample_rows(_lh(spark, root).fact(), ["vin", "model_year"], fraction, seed)
 
 
 def approx_distinct_vins_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct VINs per state and county (exact for small counties)."""
     est = approx.approx_distinct_by(_lh(spark, root).fact(), ["state", "county"], "vin")
     return est.select(
         "state", "county", F.col("approx_distinct").alias("approx_distinct_vins"), F.col("rows").alias("fact_rows")
@@ -299,11 +349,13 @@ def approx_distinct_vins_by_county(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_range_percentiles_by_make(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of known electric range per make."""
     q = approx.approx_percentiles(_lh(spark, root).fact(), "make", "electric_range", [0.5, 0.9], ["p50", "p90"])
     return q.select("make", F.col("n").alias("ranges"), "p50", "p90")
 
 
 def approx_top_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities holding at least one percent of all registrations, with their counts and shares."""
     fact = _lh(spark, root).fact().select(F.upper("city").alias("city_upper"), "state")
     return approx.heavy_hitters(fact, ["city_upper", "state"], 0.01)
 
@@ -312,6 +364,7 @@ def approx_top_cities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_bronze_vehicle_checks(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
+    """The Bronze vehicle check suite, logged for ``run_id``, with failing rows quarantined."""
     lh = _lh(spark, root)
     raw = lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
@@ -321,6 +374,7 @@ def run_bronze_vehicle_checks(spark: SparkSession, root: str, run_id: str = DEFA
 
 
 def quarantine_bronze_vehicles(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
+    """Raw records missing a VIN or make, copied to the Bronze dead-letter queue for ``run_id``."""
     lh = _lh(spark, root)
     raw = lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
@@ -328,6 +382,7 @@ def quarantine_bronze_vehicles(spark: SparkSession, root: str, run_id: str = DEF
 
 
 def run_bronze_station_checks(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
+    """The Bronze station check suite over live current-state rows, with out-of-range power quarantined."""
     lh = _lh(spark, root)
     state = lh.station_state()
     now = now if now is not None else as_of(state, "merged_at")
@@ -338,6 +393,7 @@ def run_bronze_station_checks(spark: SparkSession, root: str, run_id: str = DEFA
 
 
 def quarantine_station_power(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
+    """Live stations with power outside 1..500 kW, copied to the Bronze dead-letter queue."""
     lh = _lh(spark, root)
     state = lh.station_state()
     now = now if now is not None else as_of(state, "merged_at")
@@ -345,6 +401,7 @@ def quarantine_station_power(spark: SparkSession, root: str, run_id: str = DEFAU
 
 
 def run_silver_vehicle_checks(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
+    """The Silver vehicle check suite, with failing Silver rows quarantined."""
     lh = _lh(spark, root)
     silver, raw = lh.silver_vehicles(), lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
@@ -354,6 +411,7 @@ def run_silver_vehicle_checks(spark: SparkSession, root: str, run_id: str = DEFA
 
 
 def run_comprehensive_checks(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
+    """Cross-layer checks: record width, EV type domain, freshness and EV cities without a station."""
     lh = _lh(spark, root)
     raw, silver = lh.table("ev_raw_records"), lh.silver_vehicles()
     now = now if now is not None else as_of(raw, "loaded_at")
@@ -368,30 +426,36 @@ def run_comprehensive_checks(spark: SparkSession, root: str, run_id: str = DEFAU
 def recent_check_results(
     spark: SparkSession, root: str, k: int = 30, layer: str | None = None, table_like: str | None = None
 ) -> DataFrame:
+    """The latest ``k`` logged check results, optionally for one layer or a table pattern."""
     return reports.recent_results(_lh(spark, root).table("dq_results"), k, layer, table_like)
 
 
 def check_alerts(spark: SparkSession, root: str, now=None, hours: int = 1) -> DataFrame:
+    """FAIL and WARN results logged in the ``hours`` before ``now`` (default: the latest check time)."""
     results = _lh(spark, root).table("dq_results")
     now = now if now is not None else as_of(results, "checked_at")
     return audit.alerts(results, now, hours)
 
 
 def check_status_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per check and day: runs, PASS, WARN and FAIL counts, failed rows and mean pass rate."""
     return audit.status_trend(_lh(spark, root).table("dq_results"))
 
 
 def open_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-letter entries still waiting for a decision."""
     return quarantine.open_entries(_lh(spark, root).table("dlq_entries"))
 
 
 def quarantine_summary(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Dead-letter backlog per layer, source, check and status, with distinct payloads and age."""
     dlq = _lh(spark, root).table("dlq_entries")
     now = now if now is not None else as_of(dlq, "quarantined_at")
     return quarantine.backlog(dlq, now)
 
 
 def resolve_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The dead-letter queue after applying steward decisions; redriven payloads are written aside."""
     lh = _lh(spark, root)
     updated, redriven = quarantine.resolve(lh.table("dlq_entries"), lh.table("dlq_decisions"))
     materialize(redriven, lh.path("dlq_redriven_payloads"), observe_rows=False)
@@ -428,15 +492,18 @@ def redrive_quarantined_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_run_events(spark: SparkSession, root: str) -> DataFrame:
+    """The audit run log: one row per distinct pipeline event with its duration in seconds."""
     lh = _lh(spark, root)
     return _gold(lh, "audit_pipeline_log", lambda: audit.log_runs(lh.table("run_events")))
 
 
 def run_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per pipeline and operation: runs, failures, rows affected and durations."""
     return audit.run_duration_stats(log_run_events(spark, root))
 
 
 def approx_run_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th-percentile run duration per pipeline, with runs over 300 s."""
     log = log_run_events(spark, root).filter(F.col("duration_seconds") >= 0)
     q = approx.approx_percentiles(log, "pipeline_name", "duration_seconds", [0.5, 0.95], ["p50", "p95"])
     over = log.groupBy("pipeline_name").agg(F.count_if(F.col("duration_seconds") > 300).alias("over_limit"))

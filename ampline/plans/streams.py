@@ -49,6 +49,7 @@ def _ingest(spark: SparkSession, root: str, work: str) -> tuple[str, str]:
 
 
 def ingest_landed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed files into staging once per file name; returns the staging table."""
     work = fresh_folder(spark, "ingest")
     staging = os.path.join(work, "staging")
     ingest.ingest_stream(spark, _stream(spark, root, "ev_landing_docs"), staging, os.path.join(work, "_chk_ingest"))
@@ -56,17 +57,20 @@ def ingest_landed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_staged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stage landed files and flatten the staged documents into raw records; returns the new raw rows."""
     _, raw_out = _ingest(spark, root, fresh_folder(spark, "flatten"))
     return ingest.read_flattened(spark, raw_out)
 
 
 def ingest_and_flatten_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Both Bronze streams end to end; returns the raw table with the newly flattened rows."""
     _, raw_out = _ingest(spark, root, fresh_folder(spark, "bronze-stream"))
     base = lakehouse(spark, root).table("ev_raw_records")
     return base.unionByName(ingest.read_flattened(spark, raw_out))
 
 
 def stream_station_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed batch by batch into a versioned current state; returns the final state."""
     work = fresh_folder(spark, "station-stream")
     state = os.path.join(work, "state")
     changes.apply_changes_stream(spark, _stream(spark, root, "station_changes", 1), state, os.path.join(work, "_chk"))
@@ -74,6 +78,7 @@ def stream_station_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_stations_on_change(spark: SparkSession, root: str) -> DataFrame:
+    """The station merge stream with Silver stations rebuilt after each merged batch; returns Silver."""
     work = fresh_folder(spark, "station-refresh")
     state, silver = os.path.join(work, "state"), os.path.join(work, "silver")
     changes.apply_changes_stream(
@@ -83,6 +88,7 @@ def refresh_stations_on_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_clean_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Keep Silver vehicles current from a stream of raw records; returns the Silver table."""
     work = fresh_folder(spark, "silver-stream")
     silver = os.path.join(work, "silver")
     vstream.incremental_clean_vehicles(spark, _stream(spark, root, "ev_raw_records"), silver, os.path.join(work, "_chk"))
@@ -90,6 +96,7 @@ def incremental_clean_vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_region_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running raw-record counts per normalised state, county and city from a stream."""
     work = fresh_folder(spark, "region-stream")
     table = os.path.join(work, "counts")
     vstream.stream_region_counts(spark, _stream(spark, root, "ev_raw_records"), table, os.path.join(work, "_chk"))
@@ -97,6 +104,7 @@ def stream_region_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Run the Bronze vehicle checks on each micro-batch of raw records; returns the logged results."""
     work = fresh_folder(spark, "quality-gate")
     raw = lakehouse(spark, root).table("ev_raw_records")
     now = raw.agg(F.max("loaded_at")).first()[0]
