@@ -5,7 +5,7 @@ from ampline.functions.json_fields import (
     position,
     whole_number,
 )
-from ampline.functions.numeric import ratio_half_up, pass_rate
+from ampline.functions.numeric import pass_rate, pass_rate_sql, ratio_half_up, ratio_half_up_sql
 from ampline.functions.text import title_case, trim_spaces, normalize_city
 from ampline.functions.ids import stable_id
 
@@ -14,7 +14,9 @@ __all__ = [
     "position",
     "whole_number",
     "ratio_half_up",
+    "ratio_half_up_sql",
     "pass_rate",
+    "pass_rate_sql",
     "title_case",
     "trim_spaces",
     "normalize_city",

@@ -44,3 +44,20 @@ def pass_rate(checked: Column, failed: Column) -> Column:
     units = _rounded_units((checked - failed) * F.lit(100), checked, 2)
     rate = (units.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)")
     return F.when(checked == 0, F.lit(100).cast("decimal(5,2)")).otherwise(rate)
+
+
+def ratio_half_up_sql(num: str, den: str, places: int = 1, times: int = 1) -> str:
+    """SQL text of :func:`ratio_half_up` for expressions given as SQL text."""
+    scale = 10**places
+    n, d = f"CAST(({num}) * {times} AS BIGINT)", f"CAST(({den}) AS BIGINT)"
+    units = f"((2 * abs({n}) * {scale} + abs({d})) div (2 * abs({d})))"
+    signed = f"CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{units} ELSE {units} END"
+    return f"CASE WHEN {d} = 0 THEN CAST(NULL AS DOUBLE) ELSE CAST({signed} AS DOUBLE) / {scale} END"
+
+
+def pass_rate_sql(checked: str, failed: str) -> str:
+    """SQL text of :func:`pass_rate` for expressions given as SQL text."""
+    t = f"CAST(({checked}) AS BIGINT)"
+    units = f"((2 * ({t} - CAST(({failed}) AS BIGINT)) * 100 * 100 + {t}) div (2 * {t}))"
+    rate = f"CAST(CAST({units} AS DECIMAL(20,0)) / 100 AS DECIMAL(5,2))"
+    return f"CASE WHEN {t} = 0 THEN CAST(100 AS DECIMAL(5,2)) ELSE {rate} END"

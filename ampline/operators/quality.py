@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ampline.functions import json_array, pass_rate, position, stable_id
+from ampline.functions import pass_rate, pass_rate_sql, position, stable_id
 from ampline.operators.common import with_scalars
 from ampline.operators.stations import POWER_MAX, POWER_MIN
 from ampline.operators.vehicles import (
@@ -133,6 +133,54 @@ def _json(**fields: Column) -> Column:
     return F.to_json(F.struct(*[c.alias(k) for k, c in fields.items()]))
 
 
+# SQL-text forms of the same pieces. A suite declares all of its result rows
+# as one expression list, which Spark parses in one call instead of building
+# every field through a separate client round trip.
+
+
+def _text(value: str | None) -> str:
+    return "CAST(NULL AS STRING)" if value is None else "'" + value + "'"
+
+
+def json_sql(**fields: str) -> str:
+    """``to_json`` of a struct whose fields are SQL expressions, in order."""
+    return "to_json(named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + "))"
+
+
+def pass_if_zero_sql(failed: str, otherwise: str) -> str:
+    return f"CASE WHEN ({failed}) = 0 THEN 'PASS' ELSE '{otherwise}' END"
+
+
+def graded_sql(rate: str, pass_at: float, warn_at: float) -> str:
+    return f"CASE WHEN ({rate}) >= {pass_at} THEN 'PASS' WHEN ({rate}) >= {warn_at} THEN 'WARN' ELSE 'FAIL' END"
+
+
+def check_sql(name: str, table: str | None, layer: str, check_type: str, checked: str, failed: str,
+              rate: str | None, status: str, threshold: float, details: str | None) -> str:
+    """One check result as SQL text of a struct of the result fields."""
+    return (
+        "named_struct("
+        f"'check_name', '{name}', 'table_name', {_text(table)}, 'layer', '{layer}', "
+        f"'check_type', '{check_type}', 'rows_checked', CAST(({checked}) AS BIGINT), "
+        f"'rows_failed', CAST(({failed}) AS BIGINT), "
+        f"'pass_rate', CAST({rate if rate is not None else 'NULL'} AS DECIMAL(5,2)), "
+        f"'status', {status}, 'threshold', CAST({threshold} AS DECIMAL(5,2)), "
+        f"'details', CAST({details if details is not None else 'NULL'} AS STRING))"
+    )
+
+
+def results_from_sql(scalars: DataFrame, checks: list[str], run_id: str, now: object | None) -> DataFrame:
+    """Result rows, one per check given as SQL text, over a one-row frame of counts."""
+    rows = scalars.selectExpr(f"inline(array({', '.join(checks)}))")
+    return rows.select(
+        stable_id(F.lit(run_id), F.col("check_name")).alias("dq_id"),
+        F.lit(run_id).alias("run_id"),
+        *RESULT_FIELDS[:-1],
+        timestamp_value(now).alias("checked_at"),
+        "details",
+    ).select(*RESULT_COLUMNS)
+
+
 # ---------------------------------------------------------------- Bronze vehicles
 
 
@@ -141,6 +189,11 @@ def missing_text(rec: Column, pos: int) -> Column:
     return (width(rec) <= pos) | (position(rec, pos) == F.lit(""))
 
 
+def missing_text_sql(rec: str, pos: int) -> str:
+    """SQL text of :func:`missing_text`."""
+    return f"(coalesce(size({rec}), 0) <= {pos} OR get({rec}, {pos}) = '')"
+
+
 def bronze_vehicle_counts(raw: DataFrame) -> DataFrame:
     """One row: raw rows, rows missing a VIN, rows missing a make, duplicate key groups.
 
@@ -148,50 +201,46 @@ def bronze_vehicle_counts(raw: DataFrame) -> DataFrame:
     map-side partial aggregation, and the per-key counts are then summed, so
     the duplicate-group count costs no second pass over the records.
     """
-    rec = F.col("rec")
-    keyed = raw.select(json_array("raw_data").alias("rec")).select(
-        position(rec, VIN_POS).alias("vin_key"),
-        position(rec, 13).alias("year_key"),
-        (width(rec) > VIN_POS).alias("has_vin"),
-        missing_text(rec, VIN_POS).alias("no_vin"),
-        missing_text(rec, MAKE_POS).alias("no_make"),
+    keyed = raw.selectExpr("from_json(raw_data, 'array<string>') AS rec").selectExpr(
+        f"get(rec, {VIN_POS}) AS vin_key",
+        "get(rec, 13) AS year_key",
+        f"coalesce(size(rec), 0) > {VIN_POS} AS has_vin",
+        f"{missing_text_sql('rec', VIN_POS)} AS no_vin",
+        f"{missing_text_sql('rec', MAKE_POS)} AS no_make",
     )
     per_key = keyed.groupBy("vin_key", "year_key", "has_vin").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("no_vin").alias("no_vin"),
-        F.count_if("no_make").alias("no_make"),
+        F.expr("count(1) AS n"), F.expr("count_if(no_vin) AS no_vin"), F.expr("count_if(no_make) AS no_make")
     )
-    return per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.coalesce(F.sum("no_vin"), F.lit(0)).cast("bigint").alias("vin_failed"),
-        F.coalesce(F.sum("no_make"), F.lit(0)).cast("bigint").alias("make_failed"),
-        F.count_if(F.col("has_vin") & (F.col("n") > 1)).alias("duplicate_groups"),
+    return per_key.selectExpr(
+        "CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows",
+        "CAST(coalesce(sum(no_vin), 0) AS BIGINT) AS vin_failed",
+        "CAST(coalesce(sum(no_make), 0) AS BIGINT) AS make_failed",
+        "count_if(has_vin AND n > 1) AS duplicate_groups",
     )
 
 
 def staged_record_total(staged: DataFrame) -> DataFrame:
     """One row: records held by staged documents."""
-    return staged.agg(F.coalesce(F.sum("record_count"), F.lit(0)).cast("bigint").alias("staging_expected"))
+    return staged.selectExpr("CAST(coalesce(sum(record_count), 0) AS BIGINT) AS staging_expected")
 
 
-def reconcile_flatten_check(staging_expected: Column, bronze_actual: Column) -> Column:
-    diff = staging_expected - bronze_actual
-    status = F.when((diff == 0) | (staging_expected == 0), F.lit("PASS")).otherwise(F.lit("WARN"))
-    return check_row(
-        "ROW_COUNT_STAGING_VS_BRONZE", BRONZE_VEHICLES, "BRONZE", "ROW_COUNT_MATCH",
-        bronze_actual, F.abs(diff), None, status, 0,
-        _json(staging_expected=staging_expected, bronze_actual=bronze_actual, difference=diff),
+def reconcile_flatten_check(expected: str = "staging_expected", actual: str = "bronze_actual") -> str:
+    diff = f"({expected} - {actual})"
+    status = f"CASE WHEN {diff} = 0 OR {expected} = 0 THEN 'PASS' ELSE 'WARN' END"
+    return check_sql(
+        "ROW_COUNT_STAGING_VS_BRONZE", BRONZE_VEHICLES, "BRONZE", "ROW_COUNT_MATCH", actual, f"abs({diff})",
+        None, status, 0, json_sql(staging_expected=expected, bronze_actual=actual, difference=diff),
     )
 
 
 def reconcile_flatten(staged: DataFrame, raw: DataFrame, run_id: str, now: object | None = None) -> DataFrame:
     """Staged records against raw rows, as one result row plus the three counts."""
-    scalars = with_scalars(staged_record_total(staged), raw.agg(F.count(F.lit(1)).alias("bronze_actual")))
-    res = scalars.select(
-        F.inline(F.array(reconcile_flatten_check(F.col("staging_expected"), F.col("bronze_actual")))),
+    scalars = with_scalars(staged_record_total(staged), raw.selectExpr("count(1) AS bronze_actual"))
+    res = scalars.selectExpr(
+        f"inline(array({reconcile_flatten_check()}))",
         "staging_expected",
         "bronze_actual",
-        (F.col("staging_expected") - F.col("bronze_actual")).alias("difference"),
+        "staging_expected - bronze_actual AS difference",
     )
     return res.select(
         "check_name", "table_name", "layer", "check_type", "rows_checked", "rows_failed", "pass_rate",
@@ -203,80 +252,74 @@ def reconcile_flatten(staged: DataFrame, raw: DataFrame, run_id: str, now: objec
 def bronze_vehicle_checks(raw: DataFrame, staged: DataFrame, run_id: str, now: object | None = None) -> DataFrame:
     """Missing VIN, missing make, duplicate VIN-year groups and staging reconciliation."""
     scalars = with_scalars(bronze_vehicle_counts(raw), staged_record_total(staged))
-    t = F.col("total_rows")
-    vin_f, make_f, groups = F.col("vin_failed"), F.col("make_failed"), F.col("duplicate_groups")
-    make_rate = pass_rate(t, make_f)
+    make_rate = pass_rate_sql("total_rows", "make_failed")
     checks = [
-        check_row("NULL_VIN_CHECK", BRONZE_VEHICLES, "BRONZE", "NULL_CHECK", t, vin_f,
-                  pass_rate(t, vin_f), pass_if_zero(vin_f, "WARN"), 100,
-                  _json(column=F.lit("VIN"), null_count=vin_f, total_rows=t)),
-        check_row("NULL_MAKE_CHECK", BRONZE_VEHICLES, "BRONZE", "NULL_CHECK", t, make_f,
-                  make_rate, graded(make_rate, 95, 90), 95,
-                  _json(column=F.lit("MAKE"), null_count=make_f, total_rows=t)),
-        check_row("DUPLICATE_VIN_YEAR", BRONZE_VEHICLES, "BRONZE", "DUPLICATE_CHECK", t, groups,
-                  None, pass_if_zero(groups, "WARN"), 0, _json(duplicate_groups=groups)),
-        reconcile_flatten_check(F.col("staging_expected"), t),
+        check_sql("NULL_VIN_CHECK", BRONZE_VEHICLES, "BRONZE", "NULL_CHECK", "total_rows", "vin_failed",
+                  pass_rate_sql("total_rows", "vin_failed"), pass_if_zero_sql("vin_failed", "WARN"), 100,
+                  json_sql(column="'VIN'", null_count="vin_failed", total_rows="total_rows")),
+        check_sql("NULL_MAKE_CHECK", BRONZE_VEHICLES, "BRONZE", "NULL_CHECK", "total_rows", "make_failed",
+                  make_rate, graded_sql(make_rate, 95, 90), 95,
+                  json_sql(column="'MAKE'", null_count="make_failed", total_rows="total_rows")),
+        check_sql("DUPLICATE_VIN_YEAR", BRONZE_VEHICLES, "BRONZE", "DUPLICATE_CHECK", "total_rows",
+                  "duplicate_groups", None, pass_if_zero_sql("duplicate_groups", "WARN"), 0,
+                  json_sql(duplicate_groups="duplicate_groups")),
+        reconcile_flatten_check("staging_expected", "total_rows"),
     ]
-    return results_from(scalars, checks, run_id, now)
+    return results_from_sql(scalars, checks, run_id, now)
 
 
 # ---------------------------------------------------------------- Bronze stations
 
 
-def bronze_station_checks(
-    state: DataFrame, source_rows: DataFrame, run_id: str, now: object | None = None
-) -> DataFrame:
-    """Null key, duplicate keys, power range and source reconciliation over live rows."""
-    live = state.filter(~F.col("is_deleted"))
-    p = F.col("power_level_kw")
-    counts = state.agg(
-        F.count_if(~F.col("is_deleted")).alias("live_rows"),
-        F.count_if(F.col("is_deleted")).alias("soft_deleted"),
-        F.count_if(~F.col("is_deleted") & F.col("station_id").isNull()).alias("null_ids"),
-        F.count_if(~F.col("is_deleted") & ((p < POWER_MIN) | (p > POWER_MAX))).alias("power_out"),
+def _station_counts(state: DataFrame, source_rows: DataFrame) -> DataFrame:
+    counts = state.selectExpr(
+        "count_if(NOT is_deleted) AS live_rows",
+        "count_if(is_deleted) AS soft_deleted",
+        "count_if(NOT is_deleted AND station_id IS NULL) AS null_ids",
+        f"count_if(NOT is_deleted AND (power_level_kw < {POWER_MIN} OR power_level_kw > {POWER_MAX})) AS power_out",
     )
     dups = (
-        live.filter(F.col("station_id").isNotNull())
+        state.filter("NOT is_deleted AND station_id IS NOT NULL")
         .groupBy("station_id")
-        .count()
-        .filter(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("duplicate_groups"))
+        .agg(F.expr("count(1) AS n"))
+        .selectExpr("count_if(n > 1) AS duplicate_groups")
     )
-    raw = source_rows.agg(F.count(F.lit(1)).alias("raw_count"))
-    scalars = with_scalars(with_scalars(counts, dups), raw)
-    n = F.col("live_rows")
-    nulls, groups, out = F.col("null_ids"), F.col("duplicate_groups"), F.col("power_out")
-    diff = F.col("raw_count") - n
+    raw = source_rows.selectExpr("count(1) AS raw_count")
+    return with_scalars(with_scalars(counts, dups), raw)
+
+
+def bronze_station_checks(
+    state: DataFrame, source_rows: DataFrame, run_id: str, now: object | None = None
+) -> DataFrame:
+    """Null key, duplicate keys, power range and source reconciliation over live rows."""
+    scalars = _station_counts(state, source_rows)
+    diff = "(raw_count - live_rows)"
     checks = [
-        check_row("NULL_STATION_ID", BRONZE_STATIONS, "BRONZE", "NULL_CHECK", n, nulls,
-                  F.lit(100), pass_if_zero(nulls, "FAIL"), 100,
-                  _json(column=F.lit("STATION_ID"), null_count=nulls)),
-        check_row("DUPLICATE_STATION_ID", BRONZE_STATIONS, "BRONZE", "DUPLICATE_CHECK", n, groups,
-                  None, pass_if_zero(groups, "FAIL"), 0, _json(duplicate_groups=groups)),
-        check_row("RANGE_POWER_LEVEL_KW", BRONZE_STATIONS, "BRONZE", "RANGE_CHECK", n, out,
-                  pass_rate(n, out), pass_if_zero(out, "WARN"), 100,
-                  _json(column=F.lit("POWER_LEVEL_KW"), valid_range=F.lit(f"{POWER_MIN}-{POWER_MAX}"),
-                        out_of_range=out)),
-        check_row("ROW_COUNT_RAW_VS_BRONZE_PG", BRONZE_STATIONS, "BRONZE", "ROW_COUNT_MATCH", n,
-                  F.abs(diff), None, pass_if_zero(diff, "WARN"), 0,
-                  _json(raw_count=F.col("raw_count"), bronze_active=n,
-                        soft_deleted=F.col("soft_deleted"), difference=diff)),
+        check_sql("NULL_STATION_ID", BRONZE_STATIONS, "BRONZE", "NULL_CHECK", "live_rows", "null_ids", "100",
+                  pass_if_zero_sql("null_ids", "FAIL"), 100,
+                  json_sql(column="'STATION_ID'", null_count="null_ids")),
+        check_sql("DUPLICATE_STATION_ID", BRONZE_STATIONS, "BRONZE", "DUPLICATE_CHECK", "live_rows",
+                  "duplicate_groups", None, pass_if_zero_sql("duplicate_groups", "FAIL"), 0,
+                  json_sql(duplicate_groups="duplicate_groups")),
+        check_sql("RANGE_POWER_LEVEL_KW", BRONZE_STATIONS, "BRONZE", "RANGE_CHECK", "live_rows", "power_out",
+                  pass_rate_sql("live_rows", "power_out"), pass_if_zero_sql("power_out", "WARN"), 100,
+                  json_sql(column="'POWER_LEVEL_KW'", valid_range=f"'{POWER_MIN}-{POWER_MAX}'",
+                           out_of_range="power_out")),
+        check_sql("ROW_COUNT_RAW_VS_BRONZE_PG", BRONZE_STATIONS, "BRONZE", "ROW_COUNT_MATCH", "live_rows",
+                  f"abs{diff}", None, pass_if_zero_sql(diff, "WARN"), 0,
+                  json_sql(raw_count="raw_count", bronze_active="live_rows", soft_deleted="soft_deleted",
+                           difference=diff)),
     ]
-    return results_from(scalars, checks, run_id, now)
+    return results_from_sql(scalars, checks, run_id, now)
 
 
 def station_reconciliation(state: DataFrame, source_rows: DataFrame) -> DataFrame:
     """One row: source rows, live and soft-deleted state rows, signed difference."""
-    counts = state.agg(
-        F.count_if(~F.col("is_deleted")).alias("bronze_active"),
-        F.count_if(F.col("is_deleted")).alias("soft_deleted"),
-    )
-    raw = source_rows.agg(F.count(F.lit(1)).alias("raw_count"))
-    j = with_scalars(raw, counts)
-    diff = F.col("raw_count") - F.col("bronze_active")
-    return j.select(
-        "raw_count", "bronze_active", "soft_deleted", diff.alias("difference"),
-        pass_if_zero(diff, "WARN").alias("status"),
+    counts = state.selectExpr("count_if(NOT is_deleted) AS bronze_active", "count_if(is_deleted) AS soft_deleted")
+    j = with_scalars(source_rows.selectExpr("count(1) AS raw_count"), counts)
+    return j.selectExpr(
+        "raw_count", "bronze_active", "soft_deleted", "raw_count - bronze_active AS difference",
+        f"{pass_if_zero_sql('raw_count - bronze_active', 'WARN')} AS status",
     )
 
 
@@ -291,33 +334,35 @@ def outside(col: Column, lo: int, hi: int) -> Column:
     return F.coalesce((col < lo) | (col > hi), F.lit(False))
 
 
+def outside_sql(col: str, lo: float, hi: float) -> str:
+    return f"coalesce({col} < {lo} OR {col} > {hi}, false)"
+
+
 SILVER_RULES = [
-    # (check name, check type, failing-row predicate, status on failure, column label)
-    ("NULL_VIN_SILVER", "NULL_CHECK", lambda: F.col("vin").isNull(), "FAIL", "VIN"),
-    ("NULL_STATE_SILVER", "NULL_CHECK", lambda: F.col("state").isNull(), "WARN", "STATE"),
-    ("RANGE_MODEL_YEAR", "RANGE_CHECK", lambda: outside(F.col("model_year"), *YEAR_BOUNDS), "WARN", "MODEL_YEAR"),
-    ("RANGE_ELECTRIC_RANGE", "RANGE_CHECK", lambda: outside(F.col("electric_range"), *RANGE_BOUNDS), "WARN",
-     "ELECTRIC_RANGE"),
+    # (check name, check type, failing-row predicate as SQL, status on failure, column label)
+    ("NULL_VIN_SILVER", "NULL_CHECK", "vin IS NULL", "FAIL", "VIN"),
+    ("NULL_STATE_SILVER", "NULL_CHECK", "state IS NULL", "WARN", "STATE"),
+    ("RANGE_MODEL_YEAR", "RANGE_CHECK", outside_sql("model_year", *YEAR_BOUNDS), "WARN", "MODEL_YEAR"),
+    ("RANGE_ELECTRIC_RANGE", "RANGE_CHECK", outside_sql("electric_range", *RANGE_BOUNDS), "WARN", "ELECTRIC_RANGE"),
 ]
 
 
 def silver_vehicle_checks(silver: DataFrame, raw: DataFrame, run_id: str, now: object | None = None) -> DataFrame:
     """Missing VIN and state, model-year and range bounds, Silver not larger than Bronze."""
-    aggs = [F.count(F.lit(1)).alias("silver_rows")] + [
-        F.count_if(pred()).alias(f"f{i}") for i, (_, _, pred, _, _) in enumerate(SILVER_RULES)
+    counts = silver.selectExpr(
+        "count(1) AS silver_rows", *[f"count_if({pred}) AS f{i}" for i, (_, _, pred, _, _) in enumerate(SILVER_RULES)]
+    )
+    scalars = with_scalars(counts, raw.selectExpr("count(1) AS bronze_rows"))
+    checks = [
+        check_sql(name, SILVER_VEHICLES, "SILVER", ctype, "silver_rows", f"f{i}", pass_rate_sql("silver_rows", f"f{i}"),
+                  pass_if_zero_sql(f"f{i}", on_fail), 100, json_sql(column=f"'{label}'", failed=f"f{i}"))
+        for i, (name, ctype, _, on_fail, label) in enumerate(SILVER_RULES)
     ]
-    scalars = with_scalars(silver.agg(*aggs), raw.agg(F.count(F.lit(1)).alias("bronze_rows")))
-    s = F.col("silver_rows")
-    checks = []
-    for i, (name, ctype, _, on_fail, label) in enumerate(SILVER_RULES):
-        f = F.col(f"f{i}")
-        checks.append(check_row(name, SILVER_VEHICLES, "SILVER", ctype, s, f, pass_rate(s, f),
-                                pass_if_zero(f, on_fail), 100, _json(column=F.lit(label), failed=f)))
-    excess = F.greatest(s - F.col("bronze_rows"), F.lit(0))
-    checks.append(check_row("ROW_COUNT_SILVER_VS_BRONZE", SILVER_VEHICLES, "SILVER", "ROW_COUNT_MATCH", s,
-                            excess, None, pass_if_zero(excess, "FAIL"), 0,
-                            _json(silver=s, bronze=F.col("bronze_rows"))))
-    return results_from(scalars, checks, run_id, now)
+    excess = "greatest(silver_rows - bronze_rows, 0)"
+    checks.append(check_sql("ROW_COUNT_SILVER_VS_BRONZE", SILVER_VEHICLES, "SILVER", "ROW_COUNT_MATCH",
+                            "silver_rows", excess, None, pass_if_zero_sql(excess, "FAIL"), 0,
+                            json_sql(silver="silver_rows", bronze="bronze_rows")))
+    return results_from_sql(scalars, checks, run_id, now)
 
 
 # ---------------------------------------------------------------- cross-layer
@@ -336,33 +381,29 @@ def comprehensive_checks(
 
     ``city_refs`` is the one-row frame of checked and failed EV cities.
     """
-    ts = timestamp_value(now)
-    widths = raw.select(width(json_array("raw_data")).alias("w")).agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("w") != expected_width).alias("bad_width")
+    widths = raw.selectExpr(
+        "count(1) AS raw_rows",
+        f"count_if(coalesce(size(from_json(raw_data, 'array<string>')), 0) <> {expected_width}) AS bad_width",
     )
-    domain = F.coalesce(F.col("ev_type").isin(BEV_TEXT, PHEV_TEXT), F.lit(False))
-    sil = silver.agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_if(~domain).alias("bad_type"),
-        F.max("loaded_at").alias("latest_load"),
+    sil = silver.selectExpr(
+        "count(1) AS silver_rows",
+        f"count_if(NOT coalesce(ev_type IN ('{BEV_TEXT}', '{PHEV_TEXT}'), false)) AS bad_type",
+        "max(loaded_at) AS latest_load",
     )
-    scalars = with_scalars(with_scalars(widths, sil), city_refs)
-    stale = F.when(
-        F.col("latest_load").isNull() | (F.col("latest_load") < ts - F.expr(f"INTERVAL {int(hours)} HOURS")),
-        F.lit(1),
-    ).otherwise(F.lit(0))
+    scalars = with_scalars(with_scalars(widths, sil), city_refs).withColumn("_now", timestamp_value(now))
+    stale = f"CASE WHEN latest_load IS NULL OR latest_load < _now - INTERVAL {int(hours)} HOURS THEN 1 ELSE 0 END"
 
-    def row(name: str, layer: str, ctype: str, checked: Column, failed: Column, on_fail: str) -> Column:
-        return check_row(name, None, layer, ctype, checked, failed, pass_rate(checked, failed),
-                         pass_if_zero(failed, on_fail), 100, None)
+    def row(name: str, layer: str, ctype: str, checked: str, failed: str, on_fail: str) -> str:
+        return check_sql(name, None, layer, ctype, checked, failed, pass_rate_sql(checked, failed),
+                         pass_if_zero_sql(failed, on_fail), 100, None)
 
     checks = [
-        row("RECORD_WIDTH", "BRONZE", "SCHEMA_CHECK", F.col("raw_rows"), F.col("bad_width"), "FAIL"),
-        row("EV_TYPE_DOMAIN", "SILVER", "RULE_CHECK", F.col("silver_rows"), F.col("bad_type"), "WARN"),
-        row("FRESHNESS_LOADED_AT", "SILVER", "FRESHNESS_CHECK", F.lit(1), stale, "WARN"),
-        row("CITY_STATION_REFERENCE", "GOLD", "REFERENCE_CHECK", F.col("checked"), F.col("failed"), "WARN"),
+        row("RECORD_WIDTH", "BRONZE", "SCHEMA_CHECK", "raw_rows", "bad_width", "FAIL"),
+        row("EV_TYPE_DOMAIN", "SILVER", "RULE_CHECK", "silver_rows", "bad_type", "WARN"),
+        row("FRESHNESS_LOADED_AT", "SILVER", "FRESHNESS_CHECK", "1", stale, "WARN"),
+        row("CITY_STATION_REFERENCE", "GOLD", "REFERENCE_CHECK", "checked", "failed", "WARN"),
     ]
-    out = results_from(scalars, checks, run_id, now)
+    out = results_from_sql(scalars, checks, run_id, now)
     return out.select("dq_id", "run_id", "check_name", "layer", "check_type", "rows_checked", "rows_failed",
                       "pass_rate", "status", "threshold", "checked_at")
 
@@ -372,43 +413,45 @@ def comprehensive_checks(
 NOT_NULL_COLUMNS = ["station_id", "station_name", "city", "state", "zip_code", "power_level_kw"]
 
 
+def _accepted_list(accepted: list[str]) -> str:
+    return ", ".join(f"'{s}'" for s in accepted)
+
+
 def accepted_state_violations(silver_stations: DataFrame, accepted: list[str] = ACCEPTED_STATES) -> DataFrame:
     """Each non-null state value outside ``accepted`` (exact), with its station count."""
     return (
-        silver_stations.filter(F.col("state").isNotNull() & ~F.col("state").isin(*accepted))
+        silver_stations.filter(f"state IS NOT NULL AND state NOT IN ({_accepted_list(accepted)})")
         .groupBy("state")
-        .agg(F.count(F.lit(1)).alias("stations"))
+        .agg(F.expr("count(1) AS stations"))
     )
 
 
 def station_assertions(silver_stations: DataFrame, accepted: list[str] = ACCEPTED_STATES) -> DataFrame:
     """Six not-null, one unique and one accepted-values assertion with flags."""
-    nulls = silver_stations.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL_COLUMNS])
+    nulls = silver_stations.selectExpr(*[f"count_if({c} IS NULL) AS {c}" for c in NOT_NULL_COLUMNS])
     dups = (
-        silver_stations.filter(F.col("station_id").isNotNull())
-        .groupBy("station_id").count().filter(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("dup"))
+        silver_stations.filter("station_id IS NOT NULL")
+        .groupBy("station_id").agg(F.expr("count(1) AS n"))
+        .selectExpr("count_if(n > 1) AS dup")
     )
-    bad = accepted_state_violations(silver_stations, accepted).agg(F.count(F.lit(1)).alias("bad"))
+    bad = accepted_state_violations(silver_stations, accepted).selectExpr("count(1) AS bad")
     scalars = with_scalars(with_scalars(nulls, dups), bad)
-    items = [F.struct(F.lit(f"not_null_{c}").alias("assertion"), F.col(c).alias("failures"))
-             for c in NOT_NULL_COLUMNS]
+    items = [f"named_struct('assertion', 'not_null_{c}', 'failures', {c})" for c in NOT_NULL_COLUMNS]
     items += [
-        F.struct(F.lit("unique_station_id").alias("assertion"), F.col("dup").alias("failures")),
-        F.struct(F.lit("accepted_values_state").alias("assertion"), F.col("bad").alias("failures")),
+        "named_struct('assertion', 'unique_station_id', 'failures', dup)",
+        "named_struct('assertion', 'accepted_values_state', 'failures', bad)",
     ]
-    rows = scalars.select(F.inline(F.array(*items)))
-    flag = F.col("failures") != 0
-    return rows.select(
-        "assertion", F.col("failures").cast("bigint").alias("failures"),
-        flag.alias("should_warn"), flag.alias("should_error"),
+    rows = scalars.selectExpr(f"inline(array({', '.join(items)}))")
+    return rows.selectExpr(
+        "assertion", "CAST(failures AS BIGINT) AS failures",
+        "failures <> 0 AS should_warn", "failures <> 0 AS should_error",
     )
 
 
 def assertion_summary(assertions: DataFrame) -> DataFrame:
     """One row: failing assertions and whether to warn or stop."""
-    return assertions.agg(F.count_if(F.col("failures") != 0).alias("failures")).select(
-        "failures", (F.col("failures") != 0).alias("should_warn"), (F.col("failures") != 0).alias("should_error")
+    return assertions.selectExpr("count_if(failures <> 0) AS failures").selectExpr(
+        "failures", "failures <> 0 AS should_warn", "failures <> 0 AS should_error"
     )
 
 

@@ -99,62 +99,51 @@ def apply_changes(
     insert, the last update image and the last delete. Rows repeated with the
     same position collapse in these aggregates.
     """
-    action, upd = F.col("cdc_action"), F.col("is_update")
-    rows = changes.select(
+    payload = f"struct({', '.join(PAYLOAD)}) AS payload"
+    is_upd = "true" if revive else "is_update"
+    rows = changes.selectExpr(
         KEY,
-        F.col(order).cast("bigint").alias("ord"),
-        F.col(at).alias("ts"),
-        _payload().alias("payload"),
-        (action == INSERT).alias("is_ins"),
-        ((action == INSERT) & (F.lit(True) if revive else upd)).alias("is_upd"),
-        ((action == DELETE) & ~upd).alias("is_del"),
+        f"CAST({order} AS BIGINT) AS ord",
+        f"{at} AS ts",
+        payload,
+        "cdc_action = 'INSERT' AS is_ins",
+        f"cdc_action = 'INSERT' AND {is_upd} AS is_upd",
+        "cdc_action = 'DELETE' AND NOT is_update AS is_del",
     )
     if prior is not None:
         # A prior row is the earliest insert of its key; a deleted one also
         # carries a delete right after it.
         lowest = -(2**63)
-        rows = rows.unionByName(
-            prior.select(
-                KEY,
-                F.lit(lowest).cast("bigint").alias("ord"),
-                F.col("merged_at").alias("ts"),
-                _payload().alias("payload"),
-                F.lit(True).alias("is_ins"),
-                F.lit(False).alias("is_upd"),
-                F.lit(False).alias("is_del"),
-            )
-        ).unionByName(
-            prior.filter(F.col("is_deleted")).select(
-                KEY,
-                F.lit(lowest + 1).cast("bigint").alias("ord"),
-                F.col("merged_at").alias("ts"),
-                _payload().alias("payload"),
-                F.lit(False).alias("is_ins"),
-                F.lit(False).alias("is_upd"),
-                F.lit(True).alias("is_del"),
-            )
+        as_insert = prior.selectExpr(
+            KEY, f"CAST({lowest} AS BIGINT) AS ord", "merged_at AS ts", payload,
+            "true AS is_ins", "false AS is_upd", "false AS is_del",
+        )
+        as_delete = prior.filter("is_deleted").selectExpr(
+            KEY, f"CAST({lowest + 1} AS BIGINT) AS ord", "merged_at AS ts", payload,
+            "false AS is_ins", "false AS is_upd", "true AS is_del",
         )
-    image = F.struct("payload", "ts")
-    ins_ord = F.when(F.col("is_ins"), F.col("ord"))
-    upd_ord = F.when(F.col("is_upd"), F.col("ord"))
-    del_ord = F.when(F.col("is_del"), F.col("ord"))
+        rows = rows.unionByName(as_insert).unionByName(as_delete)
     folded = rows.groupBy(KEY).agg(
-        F.min(ins_ord).alias("f_ord"),
-        F.min_by(image, ins_ord).alias("f_img"),
-        F.max(upd_ord).alias("u_ord"),
-        F.max_by(image, upd_ord).alias("u_img"),
-        F.max(del_ord).alias("d_ord"),
-        F.max_by(F.col("ts"), del_ord).alias("d_ts"),
-    ).filter(F.col("f_ord").isNotNull())
-    last_ins_ord = F.greatest(F.col("f_ord"), F.coalesce(F.col("u_ord"), F.col("f_ord")))
-    use_upd = F.col("u_ord").isNotNull() & (F.col("u_ord") >= F.col("f_ord"))
-    img = F.when(use_upd, F.col("u_img")).otherwise(F.col("f_img"))
-    deleted = F.coalesce(F.col("d_ord") > last_ins_ord, F.lit(False))
-    return folded.select(
+        F.expr("min(CASE WHEN is_ins THEN ord END) AS f_ord"),
+        F.expr("min_by(struct(payload, ts), CASE WHEN is_ins THEN ord END) AS f_img"),
+        F.expr("max(CASE WHEN is_upd THEN ord END) AS u_ord"),
+        F.expr("max_by(struct(payload, ts), CASE WHEN is_upd THEN ord END) AS u_img"),
+        F.expr("max(CASE WHEN is_del THEN ord END) AS d_ord"),
+        F.expr("max_by(ts, CASE WHEN is_del THEN ord END) AS d_ts"),
+    ).filter("f_ord IS NOT NULL")
+    # Every update image lies after the first insert, so the last insert-like
+    # image is the last update when there is one, else the first insert.
+    chosen = folded.selectExpr(
+        KEY,
+        "coalesce(u_img, f_img) AS img",
+        "coalesce(d_ord > coalesce(u_ord, f_ord), false) AS is_deleted",
+        "d_ts",
+    )
+    return chosen.selectExpr(
         KEY,
-        *[img.getField("payload").getField(c).alias(c) for c in PAYLOAD],
-        F.when(deleted, F.col("d_ts")).otherwise(img.getField("ts")).alias("merged_at"),
-        deleted.alias("is_deleted"),
+        *[f"img.payload.{c} AS {c}" for c in PAYLOAD],
+        "CASE WHEN is_deleted THEN d_ts ELSE img.ts END AS merged_at",
+        "is_deleted",
     )
 
 
