@@ -87,16 +87,58 @@ def typed_fields(rec: Column) -> list[Column]:
     return cols
 
 
+def _field_sql(rec: str, pos: int, kind: str) -> str:
+    value = f"get({rec}, {pos})"
+    return f"CAST(TRY_CAST({value} AS DECIMAL(38,0)) AS BIGINT)" if kind == "number" else value
+
+
+def typed_fields_sql(rec: str) -> list[str]:
+    """SQL text of :func:`typed_fields`, one expression per field.
+
+    Wide projections are declared as one expression list, which Spark parses
+    in a single call instead of one client round trip per column.
+    """
+    return [f"{_field_sql(rec, pos, kind)} AS {name}" for name, pos, kind in VEHICLE_FIELDS]
+
+
+def clean_fields_sql(rec: str) -> list[str]:
+    """Silver cleaning of every field as SQL text, except the city title case.
+
+    County, make and model are trimmed (U+0020) and upper-cased, state is
+    upper-cased only, a range or price of 0 becomes NULL. The city comes out
+    verbatim; :func:`clean_vehicle_rows` applies :func:`normalize_city`.
+    """
+    out = []
+    for name, pos, kind in VEHICLE_FIELDS:
+        value = _field_sql(rec, pos, kind)
+        if name in ("county", "make", "model"):
+            value = f"upper(trim({value}))"
+        elif name == "state":
+            value = f"upper({value})"
+        elif name in ("electric_range", "base_msrp"):
+            value = f"nullif({value}, 0)"
+        out.append(f"{value} AS {name}")
+    return out
+
+
+def clean_vehicle_rows(df: DataFrame, rec: str, source_file_name: str, loaded_at: str,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver columns from a parsed record column ``rec`` (SQL names), plus ``keep``."""
+    cleaned = df.selectExpr(
+        *keep, *clean_fields_sql(rec), f"{source_file_name} AS source_file_name", f"{loaded_at} AS loaded_at"
+    )
+    return cleaned.withColumn("city", normalize_city(F.col("city")))
+
+
 def project_positional(raw: DataFrame) -> DataFrame:
     """Typed Bronze view: one row per raw record, fields bound by position.
 
     No cleaning and no deduplication; ``width`` is the array's element count.
     """
-    rec = json_array("raw_data")
-    return raw.select(
-        F.struct(rec.alias("rec"), *[F.col(c) for c in LINEAGE]).alias("r")
-    ).select(*typed_fields(F.col("r.rec")), width(F.col("r.rec")).alias("width"),
-             *[F.col(f"r.{c}").alias(c) for c in LINEAGE])
+    parsed = raw.selectExpr("from_json(raw_data, 'array<string>') AS rec", *LINEAGE)
+    return parsed.selectExpr(
+        *typed_fields_sql("rec"), "CAST(coalesce(size(rec), 0) AS BIGINT) AS width", *LINEAGE
+    )
 
 
 def record_keys(rec: Column) -> list[Column]:
@@ -183,9 +225,7 @@ def clean_vehicles(raw: DataFrame, strict: bool = False) -> DataFrame:
     (unknown) becomes NULL.
     """
     best = survivors(keyed_candidates(raw, strict))
-    return best.select(
-        *clean_columns(F.col("cand.rec"), F.col("cand.source_file_name"), F.col("cand.loaded_at"))
-    )
+    return clean_vehicle_rows(best, "cand.rec", "cand.source_file_name", "cand.loaded_at")
 
 
 def fact_registrations(silver: DataFrame) -> DataFrame:
@@ -304,35 +344,36 @@ def vehicle_revisions(raw: DataFrame) -> DataFrame:
     rec = F.col("rec")
     keys = ["vin_key", "year_key", "has_vin"]
     names = [name for name, _, _ in VEHICLE_FIELDS[1:]]
-    keyed = parsed.select(
-        *record_keys(rec),
-        (width(rec) > VIN_POS).alias("has_vin"),
-        F.md5("raw_data").alias("text"),
-        F.xxhash64("source_file_name", "loaded_at", F.col("loaded_at").isNull()).alias("load"),
+    keyed = parsed.selectExpr(
+        f"get(rec, {VIN_POS}) AS vin_key",
+        f"get(rec, {YEAR_POS}) AS year_key",
+        f"coalesce(size(rec), 0) > {VIN_POS} AS has_vin",
+        "md5(raw_data) AS text",
+        "xxhash64(source_file_name, loaded_at, loaded_at IS NULL) AS load",
         *[
-            F.when(position(rec, pos).isNull(), F.lit(0)).otherwise(F.xxhash64(position(rec, pos))).alias(name)
+            f"CASE WHEN get(rec, {pos}) IS NULL THEN 0 ELSE xxhash64(get(rec, {pos})) END AS {name}"
             for name, pos, _ in VEHICLE_FIELDS[1:]
         ],
     )
-    texts = keyed.groupBy(*keys, "text").agg(*[F.min(n).alias(n) for n in names])
+    texts = keyed.groupBy(*keys, "text").agg(*[F.expr(f"min({n}) AS {n}") for n in names])
     per_key = (
         texts.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("revisions"),
-            *[F.min(n).alias(f"lo_{n}") for n in names],
-            *[F.max(n).alias(f"hi_{n}") for n in names],
+            F.expr("count(1) AS revisions"),
+            *[F.expr(f"min({n}) AS lo_{n}") for n in names],
+            *[F.expr(f"max({n}) AS hi_{n}") for n in names],
         )
-        .filter(F.col("has_vin") & (F.col("revisions") > 1))
+        .filter("has_vin AND revisions > 1")
     )
     loads = keyed.select(*keys, "load").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("loads"))
     out = per_key.join(loads, [per_key[k].eqNullSafe(loads[k]) for k in keys])
-    flags = [F.when(F.col(f"lo_{n}") != F.col(f"hi_{n}"), F.lit(n)) for n in sorted(names)]
+    flags = ", ".join(f"CASE WHEN lo_{n} <> hi_{n} THEN '{n}' END" for n in sorted(names))
     return out.select(
         per_key["vin_key"].alias("vin"),
         per_key["year_key"].alias("model_year"),
         "revisions",
         "loads",
-        F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("changed_fields"),
+        F.expr(f"filter(array({flags}), x -> x IS NOT NULL)").alias("changed_fields"),
     )
 
 

@@ -54,9 +54,8 @@ def incremental_clean_vehicles(spark: SparkSession, raw: DataFrame, silver: str,
     best = vehicles.survivors(vehicles.keyed_candidates(raw))
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(
-            *SILVER_KEYS,
-            *vehicles.clean_columns(F.col("cand.rec"), F.col("cand.source_file_name"), F.col("cand.loaded_at")),
+        rows = vehicles.clean_vehicle_rows(
+            batch, "cand.rec", "cand.source_file_name", "cand.loaded_at", keep=tuple(SILVER_KEYS)
         )
         rows.write.mode("overwrite").parquet(os.path.join(silver, "updates", f"epoch={epoch_id}"))
 
