@@ -235,14 +235,11 @@ def change_activity(changes: DataFrame) -> DataFrame:
 def resolve_snapshot_duplicates(snapshots: DataFrame) -> DataFrame:
     """One row per (snapshot_at, station_id): the greatest
     (last_updated, num_ports, station_name), NULL ranking lowest."""
-    cand = F.struct(
-        F.col("last_updated").alias("k1"),
-        F.col("num_ports").alias("k2"),
-        F.col("station_name").alias("k3"),
-        _payload().alias("payload"),
+    payload = ", ".join(PAYLOAD)
+    best = snapshots.groupBy("snapshot_at", KEY).agg(
+        F.expr(f"max(struct(last_updated AS k1, num_ports AS k2, station_name AS k3, struct({payload}) AS payload)) AS c")
     )
-    best = snapshots.groupBy("snapshot_at", KEY).agg(F.max(cand).alias("c"))
-    return best.select("snapshot_at", KEY, *[F.col(f"c.payload.{c}").alias(c) for c in PAYLOAD])
+    return best.selectExpr("snapshot_at", KEY, *[f"c.payload.{c} AS {c}" for c in PAYLOAD])
 
 
 def diff_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -259,39 +256,31 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     nxt = times.select(
         "snapshot_at", F.lead("snapshot_at").over(Window.orderBy("snapshot_at")).alias("next_at")
     )
-    new = resolved.select(
-        F.col("snapshot_at").alias("at"), KEY, _payload().alias("new_img")
-    )
-    # One row per snapshot copy; adaptive execution broadcasts it when small.
-    old = resolved.join(nxt, "snapshot_at").filter(F.col("next_at").isNotNull()).select(
-        F.col("next_at").alias("at"), KEY, _payload().alias("old_img")
+    payload = f"struct({', '.join(PAYLOAD)})"
+    new = resolved.selectExpr("snapshot_at AS at", KEY, f"{payload} AS new_img")
+    old = resolved.join(nxt, "snapshot_at").filter("next_at IS NOT NULL").selectExpr(
+        "next_at AS at", KEY, f"{payload} AS old_img"
     )
     pair = new.join(old, ["at", KEY], "full_outer")
-    same = F.col("new_img").eqNullSafe(F.col("old_img"))
-    both = F.col("new_img").isNotNull() & F.col("old_img").isNotNull() & ~same
-
-    def event(cond: Column, action: str, is_update: bool, img: str) -> Column:
-        return F.when(
-            cond,
-            F.struct(F.lit(action).alias("a"), F.lit(is_update).alias("u"), F.col(img).alias("img")),
-        )
 
-    events = F.filter(
-        F.array(
-            event(F.col("old_img").isNull(), INSERT, False, "new_img"),
-            event(F.col("new_img").isNull(), DELETE, False, "old_img"),
-            event(both, DELETE, True, "old_img"),
-            event(both, INSERT, True, "new_img"),
-        ),
-        lambda e: e.isNotNull(),
+    def event(cond: str, action: str, is_update: bool, img: str) -> str:
+        flag = "true" if is_update else "false"
+        return f"CASE WHEN {cond} THEN named_struct('a', '{action}', 'u', {flag}, 'img', {img}) END"
+
+    changed = "new_img IS NOT NULL AND old_img IS NOT NULL AND NOT (new_img <=> old_img)"
+    events = F.expr(
+        "filter(array("
+        + ", ".join([
+            event("old_img IS NULL", INSERT, False, "new_img"),
+            event("new_img IS NULL", DELETE, False, "old_img"),
+            event(changed, DELETE, True, "old_img"),
+            event(changed, INSERT, True, "new_img"),
+        ])
+        + "), e -> e IS NOT NULL)"
     )
     out = pair.select("at", KEY, F.explode(events).alias("e"))
-    return out.select(
-        F.col("at").alias("snapshot_at"),
-        F.col("e.a").alias("cdc_action"),
-        F.col("e.u").alias("is_update"),
-        KEY,
-        *[F.col(f"e.img.{c}").alias(c) for c in PAYLOAD],
+    return out.selectExpr(
+        "at AS snapshot_at", "e.a AS cdc_action", "e.u AS is_update", KEY, *[f"e.img.{c} AS {c}" for c in PAYLOAD]
     )
 
 
@@ -322,36 +311,36 @@ def clean_stations(state: DataFrame) -> DataFrame:
     becomes ``station_status``, upper-cased. Status is not a filter.
     """
     kept = state.filter(
-        ~F.col("is_deleted")
-        & F.col(KEY).isNotNull()
-        & F.col("power_level_kw").between(POWER_MIN, POWER_MAX)
+        f"NOT is_deleted AND {KEY} IS NOT NULL AND power_level_kw BETWEEN {POWER_MIN} AND {POWER_MAX}"
     )
-    return kept.select(
+    silver = kept.selectExpr(
         KEY,
-        trim_spaces(F.col("station_name")).alias("station_name"),
-        trim_spaces(normalize_city(F.col("city"))).alias("city"),
-        trim_spaces(F.upper(F.col("county"))).alias("county"),
-        F.upper("state").alias("state"),
-        trim_spaces(F.col("zip_code")).alias("zip_code"),
-        F.upper("connector_type").alias("connector_type"),
+        "trim(station_name) AS station_name",
+        "city",
+        "trim(upper(county)) AS county",
+        "upper(state) AS state",
+        "trim(zip_code) AS zip_code",
+        "upper(connector_type) AS connector_type",
         "power_level_kw",
-        trim_spaces(F.col("network")).alias("network"),
+        "trim(network) AS network",
         "num_ports",
-        F.upper("status").alias("station_status"),
+        "upper(status) AS station_status",
         "latitude",
         "longitude",
         "last_updated",
         "merged_at",
     )
+    return silver.withColumn("city", trim_spaces(normalize_city(F.col("city"))))
 
 
 def dim_stations(silver: DataFrame) -> DataFrame:
     """Station dimension: Silver columns plus charging tier; ``merged_at``
     becomes ``last_updated_at`` and the source ``last_updated`` is dropped."""
-    return silver.select(
+    cases = " ".join(f"WHEN power_level_kw >= {bound} THEN '{label}'" for bound, label in TIER_CUTS)
+    return silver.selectExpr(
         *SILVER_COLUMNS[:-2],
-        charging_tier(F.col("power_level_kw")).alias("charging_tier"),
-        F.col("merged_at").alias("last_updated_at"),
+        f"CASE {cases} ELSE '{TIER_DEFAULT}' END AS charging_tier",
+        "merged_at AS last_updated_at",
     )
 
 
