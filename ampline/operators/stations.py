@@ -73,10 +73,6 @@ def charging_tier(power: Column) -> Column:
     return bucketize(power, TIER_CUTS, TIER_DEFAULT)
 
 
-def _payload() -> Column:
-    return F.struct(*[F.col(c) for c in PAYLOAD])
-
-
 def apply_changes(
     changes: DataFrame,
     prior: DataFrame | None = None,
