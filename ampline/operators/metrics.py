@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ampline.functions import ratio_half_up
+from ampline.functions import ratio_half_up, ratio_half_up_sql
 from ampline.operators.common import with_scalars
 from ampline.operators.stations import TIERS
 
@@ -173,41 +173,37 @@ def coverage(fact: DataFrame, dim: DataFrame, ports: str = "joined") -> DataFram
         (F.upper(ev["city"]) == st["city_key"]) & (ev["state"] == st["state_key"]),
         "left",
     )
-    stations = F.coalesce(F.col("charging_stations"), F.lit(0)).cast("bigint")
-    port_total = (
-        F.col("station_ports") * F.col("fact_rows") if ports == "joined" else F.col("station_ports")
-    ).cast("bigint")
-    per_port_den = F.greatest(F.col("total_charging_ports"), F.lit(1))
+    port_total = "station_ports * fact_rows" if ports == "joined" else "station_ports"
     out = j.select(
-        *[ev[c] for c in REGION],
+        *[ev[c] for c in REGION], "total_evs", "charging_stations", "station_ports", "fact_rows",
+        "max_power_kw", "networks_available",
+    ).selectExpr(
+        *REGION,
         "total_evs",
-        stations.alias("charging_stations"),
-        port_total.alias("total_charging_ports"),
+        "CAST(coalesce(charging_stations, 0) AS BIGINT) AS charging_stations",
+        f"CAST({port_total} AS BIGINT) AS total_charging_ports",
         "max_power_kw",
-        F.coalesce(F.col("networks_available"), F.array().cast("array<string>")).alias("networks_available"),
+        "coalesce(networks_available, CAST(array() AS ARRAY<STRING>)) AS networks_available",
     )
+    per_station = ratio_half_up_sql("total_evs", "greatest(charging_stations, 1)", 1)
+    per_port = ratio_half_up_sql("total_evs", "greatest(total_charging_ports, 1)", 1)
     status = (
-        F.when(F.col("charging_stations") == 0, F.lit("No Coverage"))
-        .when(F.col("total_charging_ports").isNull(), F.lit("Well-served"))
-        .when(F.col("total_evs") > F.col("total_charging_ports") * 50, F.lit("Under-served"))
-        .when(F.col("total_evs") > F.col("total_charging_ports") * 20, F.lit("Moderate"))
-        .otherwise(F.lit("Well-served"))
+        "CASE WHEN charging_stations = 0 THEN 'No Coverage' "
+        "WHEN total_charging_ports IS NULL THEN 'Well-served' "
+        "WHEN total_evs > total_charging_ports * 50 THEN 'Under-served' "
+        "WHEN total_evs > total_charging_ports * 20 THEN 'Moderate' "
+        "ELSE 'Well-served' END"
     )
-    return out.select(
+    return out.selectExpr(
         *REGION,
         "total_evs",
         "charging_stations",
         "total_charging_ports",
-        ratio_half_up(F.col("total_evs"), F.greatest(F.col("charging_stations"), F.lit(1)), 1).alias(
-            "evs_per_station"
-        ),
-        F.when(
-            F.col("total_charging_ports").isNotNull(),
-            ratio_half_up(F.col("total_evs"), per_port_den, 1),
-        ).alias("evs_per_port"),
+        f"{per_station} AS evs_per_station",
+        f"CASE WHEN total_charging_ports IS NOT NULL THEN {per_port} END AS evs_per_port",
         "max_power_kw",
         "networks_available",
-        status.alias("coverage_status"),
+        f"{status} AS coverage_status",
     )
 
 
