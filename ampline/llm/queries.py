@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampline.llm import block_names, rule_ledger, secret_scan, shard_table, soft_mixing
 from ampline.llm.common import table
+from ampline.llm.near_copies import near_copy_groups
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +32,8 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def shard_placements(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return shard_table.placements(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return near_copy_groups(table(spark, folder, "documents"))
