@@ -1,13 +1,14 @@
 """Near duplicates: all documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
 Two similar sets share one of their first shingles in any common order, so each
-document indexes a prefix of its shingles. Rare shingles come first. Frequent
-ones, which would pair documents that have little else in common, only count in
-combinations of two, for which the prefix is longer. Candidates are ruled out by
+document indexes a prefix of its shingles. Shingles that few documents hold come
+first. Frequent ones, which would pair documents that have little else in common,
+only count in combinations of two, for which the prefix is longer. Candidates are ruled out by
 bitmaps that bound the overlap, and the rest are verified on whole sets.
 
 Documents with equal sets are one node throughout. Within an index entry, nodes
-are first compared with one leader. What that links needs no further pairs;
+are first compared with the node that has most frequent shingles, as the text that
+others were made from has. What that links needs no further pairs;
 pairs across components that are still apart are then all compared, so no link
 between different components is lost.
 """
@@ -30,7 +31,7 @@ SHINGLE = 5
 #: The similarity is PART / WHOLE.
 PART, WHOLE = 3, 4
 #: Counters of shingles by hash; their number doesn't grow with the data.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
 #: An entry of frequent shingles is split over so many groups, each with a leader.
 SPLITS = 64
 
@@ -66,6 +67,11 @@ def may_link(one: bytes, other: bytes, sizes: int) -> bool:
     return int(np.bitwise_count(a ^ b).sum()) * (WHOLE + PART) <= (WHOLE - PART) * sizes
 
 
+def counter_of(found: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (found >> np.uint64(64 - 18)).astype(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, and at the end one row with the partition's shingle counters."""
     counts = np.zeros(COUNTERS, np.int64)
@@ -77,24 +83,25 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(found))
             nodes.append(_set_key(found))
             bits.append(bitmap(found))
-            held.append(found >> np.uint64(48))
+            held.append(counter_of(found))
             waiting += len(found)
             if waiting > 1 << 20:
-                counts += np.bincount(np.concatenate(held).astype(np.int64), minlength=COUNTERS)
+                counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
                 held, waiting = [], 0
         if held:
-            counts += np.bincount(np.concatenate(held).astype(np.int64), minlength=COUNTERS)
+            counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signed(np.array(nodes, np.uint64))), pa.array(bits, pa.binary()), pa.nulls(len(sizes), schema.field("counts").type)],
             schema=schema,
         )
-    yield pa.RecordBatch.from_arrays([pa.array([None], f.type) for f in schema][:-1] + [pa.array([counts.tolist()], schema.field("counts").type)], schema=schema)
+    total = pa.ListArray.from_arrays(pa.array([0, COUNTERS], pa.int32()), pa.array(counts))
+    yield pa.RecordBatch.from_arrays([*(pa.nulls(1, f.type) for f in list(schema)[:-1]), total], schema=schema)
 
 
-def frequent_counters(counts: np.ndarray) -> np.ndarray:
-    """Counters that stand out from the load that unrelated shingles give each of them."""
-    usual = float(np.median(counts))
-    return counts > usual + max(100.0, 8 * usual**0.5)
+def frequent_from(load: np.ndarray) -> float:
+    """The load above which a counter stands out from what unrelated shingles give each of them."""
+    usual = float(np.median(load))
+    return usual + max(50.0, 8 * usual**0.5)
 
 
 def classes(size: int) -> list[tuple[int, int]]:
@@ -107,14 +114,20 @@ def classes(size: int) -> list[tuple[int, int]]:
     return [(s, int((WHOLE / PART) ** s / 8)) for s in (scale, scale + 1)]
 
 
-def signatures(found: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What a set is indexed under: single rare shingles, and pairs of frequent ones of a class."""
-    often = frequent[(found >> np.uint64(48)).astype(np.int64)]
+def signatures(found: np.ndarray, load: np.ndarray, limit: float) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many shingles are frequent, and what the set is indexed under: single rare shingles, and pairs of frequent ones of a class.
+
+    Shingles are ordered by the load of their counters. Any order is right; this
+    one keeps shingles that many documents share out of the prefixes.
+    """
+    loads = load[counter_of(found)]
+    order = np.argsort(loads, kind="stable")
+    found, often = found[order], loads[order] > limit
     rare, common = found[~often], found[often]
     spare = len(found) * (WHOLE - PART) // WHOLE
     singles = rare[: spare + 1]
     if len(rare) > spare:
-        return singles, np.zeros(0, np.uint64)
+        return len(common), singles, np.zeros(0, np.uint64)
     combined = []
     for scale, count in classes(len(found)):
         if not count:
@@ -130,20 +143,21 @@ def signatures(found: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.
                 break
             first, second = prefix[:-step][same], prefix[step:][same]
             combined.append(mixed(mixed(first + np.uint64(scale + 2)) + second))
-    return singles, np.unique(np.concatenate(combined)) if combined else np.zeros(0, np.uint64)
+    return len(common), singles, np.unique(np.concatenate(combined)) if combined else np.zeros(0, np.uint64)
 
 
-def _index(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], load: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Signature rows of each document; `split` spreads the entries of frequent shingles."""
 
-    def rows(parts: list[tuple[np.ndarray, int, int, int]]) -> pa.RecordBatch:
+    def rows(parts: list[tuple[np.ndarray, int, int, int, int]]) -> pa.RecordBatch:
         lengths = [len(p[0]) for p in parts]
         column = lambda k, kind: np.repeat(np.array([p[k] for p in parts], kind), lengths)
         return pa.RecordBatch.from_arrays(
-            [pa.array(signed(np.concatenate([p[0] for p in parts]))), pa.array(column(1, np.int32)), pa.array(signed(column(2, np.uint64))), pa.array(column(3, np.int64))],
-            names=["signature", "split", "node", "size"],
+            [pa.array(signed(np.concatenate([p[0] for p in parts]))), pa.array(column(1, np.int32)), pa.array(signed(column(2, np.uint64))), pa.array(column(3, np.int64)), pa.array(column(4, np.int64))],
+            names=["signature", "split", "node", "size", "common"],
         )
 
+    limit = frequent_from(load)
     for batch in batches:
         parts, waiting = [], 0
         for _, words in words_of(batch.column(0), lower=True):
@@ -151,9 +165,10 @@ def _index(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[
             if not len(found):
                 continue
             node = _set_key(found)
-            for split, keys in zip((-1, node % SPLITS), signatures(found, frequent), strict=True):
+            common, *keyed = signatures(found, load, limit)
+            for split, keys in zip((-1, node % SPLITS), keyed, strict=True):
                 if len(keys):
-                    parts.append((keys, split, node, len(found)))
+                    parts.append((keys, split, node, len(found), common))
                     waiting += len(keys)
             if waiting > 200_000:
                 yield rows(parts)
@@ -227,50 +242,60 @@ def near_copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     first = settle(docs.mapInArrow(_describe, "id bigint, size bigint, node bigint, bits binary, counts array<bigint>"), "shingled")
     described = first.where("counts is null")
     load = first.where("counts is not null").select(F.posexplode("counts").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n"))
-    counts = np.zeros(COUNTERS, np.int64)
-    for row in load.toLocalIterator():
-        counts[row["at"]] = row["n"]
-    index = docs.select("text").mapInArrow(
-        partial(_index, frequent=frequent_counters(counts)), "signature bigint, split int, node bigint, size bigint"
-    )
+    load = load.orderBy("at").toArrow()["n"].to_numpy() if not described.isEmpty() else np.zeros(COUNTERS, np.int64)
+    index = docs.select("text").mapInArrow(partial(_index, load=load), "signature bigint, split int, node bigint, size bigint, common bigint")
     entry = Window.partitionBy("signature", "split")
-    one = F.struct("node", "size")
+    one = F.struct("common", "node", "size")
     shared = settle(
         index.withColumn("low", F.min(one).over(entry)).withColumn("high", F.max(one).over(entry))
         .where("split >= 0 or low.node <> high.node"),
         "shared-signatures",
     )
     linked = _lead_links(shared, described, docs)
-    apart = _apart(shared, components(linked))
+    apart = _apart(_open_entries(shared, components(linked)))
     linked = linked.union(_links(apart.join(linked, ["a", "b"], "left_anti"), described, docs))
     return _grouped(described, components(linked)).withColumnsRenamed({"id": key, "size": "n_shingles"})
 
 
 def _lead_links(shared: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
     """Links of each node with the leader it shares most entries with, and between leaders of one entry."""
-    led = shared.select("node", "size", F.explode(F.array("low", "high")).alias("lead"))
-    leaders = (
-        shared.where("split >= 0 and node = low.node").select("signature", F.struct("node", "size").alias("own")).distinct()
-    )
-    top = leaders.groupBy("signature").agg(F.min("own").alias("lead"))
+    leaders = shared.where("split >= 0 and node = high.node").select("signature", F.struct("common", "node", "size").alias("own"))
+    top = leaders.groupBy("signature").agg(F.max("own").alias("lead"))
     across = leaders.join(top, "signature").select("own.node", "own.size", "lead")
-    pairs = led.union(across).where(F.col("node") != F.col("lead.node")).where(_comparable(F.col("size"), F.col("lead.size")))
-    best = pairs.groupBy("node", F.col("lead.node").alias("other")).count()
-    best = best.groupBy("node").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
-    return _links(best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), described, docs)
+    led = [shared.select("node", "size", F.col(lead).alias("lead")) for lead in ("low", "high")]
+    best = _best(across).union(_best(led[0])).union(_best(led[1])).distinct()
+    return _links(best, described, docs)
 
 
-def _apart(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """All pairs of comparable nodes that share an entry and are in different components."""
-    rows = shared.select("signature", "node", "size").join(grouped, "node", "left")
+def _best(led: DataFrame) -> DataFrame:
+    """Each node with the comparable leader that it meets most often."""
+    pairs = led.where((F.col("node") != F.col("lead.node")) & _comparable(F.col("size"), F.col("lead.size")))
+    met = pairs.groupBy("node", F.col("lead.node").alias("other")).count()
+    best = met.groupBy("node").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
+    return best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+
+
+def _open_entries(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Rows of the entries whose nodes are still in different components."""
+    rows = shared.select("signature", F.when(F.col("split") >= 0, F.col("common")).alias("common"), "node", "size").join(grouped, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
-    mixed_entries = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rows = settle(rows.join(mixed_entries.select("signature"), "signature", "left_semi").distinct(), "open-entries")
-    other = rows.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")))
+    torn = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return settle(rows.join(torn.select("signature"), "signature", "left_semi").distinct(), "open-entries")
+
+
+def _apart(entries: DataFrame) -> DataFrame:
+    """All pairs that share an entry, may be similar and are in different components.
+
+    Sets that share a rare shingle meet in the entry of one. So those that meet in
+    an entry of frequent ones matter only if they can be similar by those alone.
+    """
+    other = entries.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "common")))
+    enough = (WHOLE + PART) * F.least("common", "other_common") >= PART * (F.col("size") + F.col("other_size"))
     return (
-        rows.join(other, "signature")
+        entries.join(other, "signature")
         .where("node < other_node and component <> other_component")
         .where(_comparable(F.col("size"), F.col("other_size")))
+        .where(F.col("common").isNull() | enough)
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         .distinct()
     )
