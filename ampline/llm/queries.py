@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampline.llm import block_names, rule_ledger, secret_scan, shard_table, soft_mixing
+from ampline.llm import (
+    block_names,
+    language_profiles,
+    piece_scan,
+    rule_ledger,
+    secret_scan,
+    shard_table,
+    soft_mixing,
+    web_archives,
+)
+from ampline.llm import repeated_passages as passages
 from ampline.llm.common import table
 from ampline.llm.near_copies import near_copy_groups
 
@@ -37,3 +47,23 @@ def shard_placements(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return near_copy_groups(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives written from all pages hold for each page."""
+    return web_archives.archived_pages(spark, table(spark, folder, "pages"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    return language_profiles.identify(table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as vocabulary pieces, decoded again as a check."""
+    return piece_scan.encode(table(spark, folder, "documents"), piece_scan.default_model())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that several documents share."""
+    return passages.repeated_passages(table(spark, folder, "documents"))

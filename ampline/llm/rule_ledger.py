@@ -21,7 +21,7 @@ RULES = [
     ("word_length", "word_chars < 2 * n_words or word_chars > 20 * n_words"),
 ]
 BASE = ("few_words", "repeated_words")
-#: Versioned policies: the rules that reject a document.
+#: Versioned policies: the rules that reject a document. v2 also rejects some clean texts with repeated lines.
 POLICIES = {
     "base": BASE,
     "v1": (*BASE, "symbols"),
@@ -118,7 +118,7 @@ def ablations(entries: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(docs: DataFrame, policy: str = "v2") -> DataFrame:
+def verdicts(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The ledger with the base rules' and one policy's verdict."""
     entries = ledger(docs)
     return entries.select(
@@ -129,7 +129,7 @@ def verdicts(docs: DataFrame, policy: str = "v2") -> DataFrame:
     )
 
 
-def keep_passing(docs: DataFrame, policy: str = "v2") -> DataFrame:
+def keep_passing(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The documents that a policy keeps, filtered where they are read."""
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("body"))
     return ledger(rows, key="row", text="body").where(passes(policy)).select("row.*")
