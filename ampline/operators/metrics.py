@@ -190,8 +190,8 @@ def coverage(fact: DataFrame, dim: DataFrame, ports: str = "joined") -> DataFram
     status = (
         "CASE WHEN charging_stations = 0 THEN 'No Coverage' "
         "WHEN total_charging_ports IS NULL THEN 'Well-served' "
-        "WHEN total_evs > total_charging_ports * 50 THEN 'Under-served' "
-        "WHEN total_evs > total_charging_ports * 20 THEN 'Moderate' "
+        "WHEN total_evs > greatest(total_charging_ports, 1) * 50 THEN 'Under-served' "
+        "WHEN total_evs > greatest(total_charging_ports, 1) * 20 THEN 'Moderate' "
         "ELSE 'Well-served' END"
     )
     return out.selectExpr(
@@ -266,20 +266,14 @@ ENRICH_FACT = ["vin", "model_year", "make", "model", "ev_type_short", "city", "c
 ENRICH_DIM = ["station_id", "station_name", "power_level_kw", "num_ports", "network", "charging_tier"]
 
 
-def enrich(fact: DataFrame, dim: DataFrame, broadcast_dim: bool = False) -> DataFrame:
+def enrich(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each registration with every station of its city and state; registrations
     without one keep NULL station columns. County and ZIP are not keys.
-
-    ``broadcast_dim`` should only be set by a caller that has measured the
-    dimension; otherwise adaptive execution chooses the join at run time and
-    splits a skewed city on the fact side.
     """
     f = fact.select(*ENRICH_FACT).withColumn("_city_key", F.upper("city"))
     d = dim.select(
         F.upper("city").alias("_city_key"), F.col("state").alias("_state_key"), *ENRICH_DIM
     )
-    if broadcast_dim:
-        d = F.broadcast(d)
     j = f.join(d, (f["_city_key"] == d["_city_key"]) & (f["state"] == d["_state_key"]), "left")
     return j.select(*[f[c] for c in ENRICH_FACT], *[d[c] for c in ENRICH_DIM])
 

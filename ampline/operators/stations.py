@@ -61,6 +61,10 @@ SILVER_COLUMNS = [
 DIM_COLUMNS = SILVER_COLUMNS[:-2] + ["charging_tier", "last_updated_at"]
 
 
+#: The payload columns as one value.
+PAYLOAD_SQL = f"struct({', '.join(PAYLOAD)}) AS payload"
+
+
 def bucketize(col: Column, cuts: list[tuple[int, str]], default: str) -> Column:
     """Label from the first cut whose lower bound ``col`` reaches; else ``default``."""
     expr = None
@@ -95,41 +99,72 @@ def apply_changes(
     insert, the last update image and the last delete. Rows repeated with the
     same position collapse in these aggregates.
     """
-    payload = f"struct({', '.join(PAYLOAD)}) AS payload"
-    is_upd = "true" if revive else "is_update"
-    rows = changes.selectExpr(
-        KEY,
-        f"CAST({order} AS BIGINT) AS ord",
-        f"{at} AS ts",
-        payload,
-        "cdc_action = 'INSERT' AS is_ins",
-        f"cdc_action = 'INSERT' AND {is_upd} AS is_upd",
-        "cdc_action = 'DELETE' AND NOT is_update AS is_del",
-    )
+    rows = _change_rows(changes, order, at, revive)
     if prior is not None:
         # A prior row is the earliest insert of its key; a deleted one also
         # carries a delete right after it.
         lowest = -(2**63)
         as_insert = prior.selectExpr(
-            KEY, f"CAST({lowest} AS BIGINT) AS ord", "merged_at AS ts", payload,
+            KEY, f"CAST({lowest} AS BIGINT) AS ord", "merged_at AS ts", PAYLOAD_SQL,
             "true AS is_ins", "false AS is_upd", "false AS is_del",
         )
         as_delete = prior.filter("is_deleted").selectExpr(
-            KEY, f"CAST({lowest + 1} AS BIGINT) AS ord", "merged_at AS ts", payload,
+            KEY, f"CAST({lowest + 1} AS BIGINT) AS ord", "merged_at AS ts", PAYLOAD_SQL,
             "false AS is_ins", "false AS is_upd", "true AS is_del",
         )
         rows = rows.unionByName(as_insert).unionByName(as_delete)
-    folded = rows.groupBy(KEY).agg(
+    return state_of(_fold_rows(rows))
+
+
+def _change_rows(changes: DataFrame, order: str, at: str, revive: bool) -> DataFrame:
+    is_upd = "true" if revive else "is_update"
+    return changes.selectExpr(
+        KEY,
+        f"CAST({order} AS BIGINT) AS ord",
+        f"{at} AS ts",
+        PAYLOAD_SQL,
+        "cdc_action = 'INSERT' AS is_ins",
+        f"cdc_action = 'INSERT' AND {is_upd} AS is_upd",
+        "cdc_action = 'DELETE' AND NOT is_update AS is_del",
+    )
+
+
+def _fold_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(KEY).agg(
         F.expr("min(CASE WHEN is_ins THEN ord END) AS f_ord"),
         F.expr("min_by(struct(payload, ts), CASE WHEN is_ins THEN ord END) AS f_img"),
         F.expr("max(CASE WHEN is_upd THEN ord END) AS u_ord"),
         F.expr("max_by(struct(payload, ts), CASE WHEN is_upd THEN ord END) AS u_img"),
         F.expr("max(CASE WHEN is_del THEN ord END) AS d_ord"),
         F.expr("max_by(ts, CASE WHEN is_del THEN ord END) AS d_ts"),
-    ).filter("f_ord IS NOT NULL")
+    )
+
+
+def fold_changes(changes: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Per key the first insert, the last update and the last delete of a feed, each with its position.
+
+    ``prior`` is the fold of other parts of the feed. Folds are minima and
+    maxima over feed positions, so parts may come in any order, overlap or
+    repeat. Keys whose insert has not arrived keep what is known of them.
+    """
+    fold = _fold_rows(_change_rows(changes, "change_id", "captured_at", revive=False))
+    if prior is None:
+        return fold
+    return fold.unionByName(prior).groupBy(KEY).agg(
+        F.min("f_ord").alias("f_ord"),
+        F.min_by("f_img", "f_ord").alias("f_img"),
+        F.max("u_ord").alias("u_ord"),
+        F.max_by("u_img", "u_ord").alias("u_img"),
+        F.max("d_ord").alias("d_ord"),
+        F.max_by("d_ts", "d_ord").alias("d_ts"),
+    )
+
+
+def state_of(fold: DataFrame) -> DataFrame:
+    """The current-state table of a folded feed: keys without an insert have no row."""
     # Every update image lies after the first insert, so the last insert-like
     # image is the last update when there is one, else the first insert.
-    chosen = folded.selectExpr(
+    chosen = fold.filter("f_ord IS NOT NULL").selectExpr(
         KEY,
         "coalesce(u_img, f_img) AS img",
         "coalesce(d_ord > coalesce(u_ord, f_ord), false) AS is_deleted",

@@ -296,7 +296,7 @@ def cities_without_station(spark: SparkSession, root: str) -> DataFrame:
 def registrations_with_stations(spark: SparkSession, root: str) -> DataFrame:
     """Each registration with every station of its city and state; unmatched ones kept."""
     lh = _lh(spark, root)
-    return metrics.enrich(lh.fact(), lh.dimension(), broadcast_dim=lh.dimension_is_small())
+    return metrics.enrich(lh.fact(), lh.dimension())
 
 
 def coverage_by_tier(spark: SparkSession, root: str) -> DataFrame:

@@ -21,27 +21,6 @@ from ampline.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
 
-# Tables whose rows are JSON text that jobs parse.
-PARSED_TABLES = {"ev_raw_records", "ev_landing_docs"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    JSON parsing is CPU-bound, and a table stored as a single large row group
-    is read by one task. A scan that already has at least as many splits as
-    cores, as any large table has, is returned unchanged: no extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local context (Spark Connect) keep the scan as is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-# Broadcast the station dimension only when it is at most this many rows.
-DIM_BROADCAST_ROWS = 200_000
-
 
 class Lakehouse:
     """Input tables of ``source`` plus the derived tables built from them."""
@@ -53,11 +32,11 @@ class Lakehouse:
         self._built: dict[str, tuple[DataFrame, int | None]] = {}
         self._lock = threading.RLock()
         self.dimension_published: bool | None = None
+        self.inputs: tuple = ()
 
     # -- inputs
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.source, name)
-        return spread(df) if name in PARSED_TABLES else df
+        return read_table(self.spark, self.source, name)
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.work, *parts)
@@ -113,9 +92,6 @@ class Lakehouse:
         self.dimension()
         return self._built["dim_charging_stations"][1] or 0
 
-    def dimension_is_small(self) -> bool:
-        return self.dimension_rows() <= DIM_BROADCAST_ROWS
-
 
 _OPEN: dict[tuple[str, str], Lakehouse] = {}
 _OPEN_LOCK = threading.Lock()
@@ -125,16 +101,24 @@ def _key(spark: SparkSession, source: str) -> tuple[str, str]:
     return (spark.conf.get("spark.app.id", None) or str(id(spark)), os.path.abspath(source))
 
 
-def lakehouse(spark: SparkSession, source: str) -> Lakehouse:
-    """The session's lakehouse for ``source``, created on first use.
+def _input_state(spark: SparkSession, source: str) -> tuple:
+    """Name, size and latest change of every input table, from the file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for entry in fs.listStatus(path):
+        held = fs.getContentSummary(entry.getPath())
+        found.append((entry.getPath().getName(), entry.getModificationTime(), held.getLength(), held.getFileCount()))
+    return tuple(sorted(found))
 
-    Derived tables reflect the inputs as they were when first built; use
-    :func:`rebuild` to bring them up to date with new input.
-    """
-    key = _key(spark, source)
+
+def lakehouse(spark: SparkSession, source: str) -> Lakehouse:
+    """The session's lakehouse for ``source``, created on first use and anew when an input table has changed."""
+    key, inputs = _key(spark, source), _input_state(spark, source)
     with _OPEN_LOCK:
-        if key not in _OPEN:
+        if key not in _OPEN or _OPEN[key].inputs != inputs:
             _OPEN[key] = Lakehouse(spark, source)
+            _OPEN[key].inputs = inputs
         return _OPEN[key]
 
 
@@ -143,4 +127,5 @@ def rebuild(spark: SparkSession, source: str) -> Lakehouse:
     key = _key(spark, source)
     with _OPEN_LOCK:
         _OPEN[key] = Lakehouse(spark, source)
+        _OPEN[key].inputs = _input_state(spark, source)
         return _OPEN[key]

@@ -26,43 +26,29 @@ def apply_changes_stream(
 ) -> list:
     """Merge each micro-batch of changes into the current state.
 
-    The state and the set of batch ids already applied are written together
-    as one version per micro-batch; a delivery whose batch id was applied
-    before changes nothing, and empty micro-batches do nothing. With
-    ``silver`` set, Silver stations are rebuilt after every merged batch.
+    Each micro-batch writes one version of the folded feed: per key the first
+    insert, the last update and the last delete. The result does not depend on
+    how the feed is split over files, on their order or on repeated deliveries.
+    With ``silver`` set, Silver stations are rebuilt after every merged batch.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            prior_v = versions.latest_version(spark, state, below=epoch_id)
-            prior = applied = None
-            fresh = batch
-            if prior_v is not None:
-                prior = versions.read_version(spark, state, prior_v, "state")
-                applied = versions.read_version(spark, state, prior_v, "applied")
-                fresh = batch.join(applied, "batch_id", "left_anti")
-            if fresh.isEmpty():
-                return
-            new_state = stations.apply_changes(fresh, prior)
-            new_applied = fresh.select("batch_id").distinct()
-            if applied is not None:
-                new_applied = applied.unionByName(new_applied).distinct()
-            versions.write_version(spark, state, epoch_id, {"state": new_state, "applied": new_applied})
-            if silver is not None:
-                merged = versions.read_version(spark, state, epoch_id, "state")
-                versions.write_version(spark, silver, epoch_id, {"data": stations.clean_stations(merged)})
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            return
+        prior_v = versions.latest_version(spark, state, below=epoch_id)
+        prior = None if prior_v is None else versions.read_version(spark, state, prior_v, "fold")
+        versions.write_version(spark, state, epoch_id, {"fold": stations.fold_changes(batch, prior)})
+        if silver is not None:
+            merged = stations.state_of(versions.read_version(spark, state, epoch_id, "fold"))
+            versions.write_version(spark, silver, epoch_id, {"data": stations.clean_stations(merged)})
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return versions.run_until_caught_up(writer)
 
 
 def current_state(spark: SparkSession, state: str) -> DataFrame | None:
-    return versions.read_latest(spark, state, "state")
+    fold = versions.read_latest(spark, state, "fold")
+    return None if fold is None else stations.state_of(fold)
 
 
 def current_silver(spark: SparkSession, silver: str) -> DataFrame | None:

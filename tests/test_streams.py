@@ -51,6 +51,17 @@ def test_station_stream_restart_and_redelivery(spark, scratch):
         stations.clean_stations(stations.apply_changes(feed)))
 
 
+def test_station_stream_ignores_how_the_feed_is_split(spark, scratch):
+    """Batches split over files, files out of order and repeated rows give the state of the whole feed."""
+    src, state, chk = (os.path.join(scratch, d) for d in ("split", "split_state", "split_chk"))
+    os.makedirs(src)
+    feed = changes_df(spark, scenario_rows())
+    for step, part in enumerate((2, 0, 1, 2)):
+        land(spark, feed.filter(F.col("change_id") % 3 == part), src, f"part{step}", step)
+    changes.apply_changes_stream(spark, changes.change_stream(spark, src), state, chk)
+    assert rows_of(changes.current_state(spark, state)) == rows_of(stations.apply_changes(feed))
+
+
 def _landed(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["ev_landing_docs"])
 
