@@ -26,7 +26,7 @@ from ampline.operators import (
 )
 from ampline.plans.lakehouse import Lakehouse, lakehouse, rebuild
 from ampline.sources import documents
-from ampline.sources.sinks import export_table, materialize, write_run_partition
+from ampline.sources.sinks import export_partitioned, export_table, materialize, write_run_partition
 from ampline.sources.tables import DLQ_COLUMNS
 
 DEFAULT_RUN_ID = "adhoc"
@@ -133,12 +133,20 @@ def build_registration_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Export the fact and the station dimension as Parquet, replacing earlier exports; returns the fact read back."""
+    """Export the fact and the published station dimension as Parquet, replacing earlier exports; returns the fact read back."""
     lh = _lh(spark, root)
-    export_table(lh.dimension(), lh.path("export", "dim_charging_stations"))
+    dimension = lh.dimension()
+    if lh.dimension_published:
+        export_table(dimension, lh.path("export", "dim_charging_stations"))
     return export_table(lh.fact(), lh.path("export", "fact_ev_registrations"))
 
 
+def fact_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the fact with one folder per state and model year, so that readers open only what they need."""
+    lh = _lh(spark, root)
+    return export_partitioned(lh.fact(), lh.path("export", "fact_by_state_and_year"), ["state", "model_year"])
+
+
 # ------------------------------------------------------------------ stations
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def materialize(df: DataFrame, path: str, observe_rows: bool = True) -> tuple[DataFrame, int | None]:
@@ -29,6 +30,25 @@ def export_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def export_partitioned(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Full-overwrite export with one folder per combination of values; returns the read-back.
+
+    The folders are named by text columns ``<column>_part`` (``is:`` and the
+    value, or ``null``), so that null, empty and padded values stay apart, and
+    readers that filter on them open only those files. The columns themselves
+    stay in the files with their types.
+    """
+    parts = [f"{c}_part" for c in columns]
+    named = df.withColumns(
+        {p: F.coalesce(F.concat(F.lit("is:"), F.col(c).cast("string")), F.lit("null")) for p, c in zip(parts, columns, strict=True)}
+    )
+    writer = named.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("compression", "zstd").partitionBy(*parts).parquet(path)
+    text = ", ".join(f"{p} string" for p in parts)
+    schema = StructType([*df.schema.fields, *StructType.fromDDL(text).fields])
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
+
+
 def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
     """Write ``df`` as the ``run_id`` partition of the table at ``path``.
 
