@@ -8,8 +8,10 @@ one repeat a document, rates below one thin it out.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,90 +19,85 @@ from ampline.llm.common import BLANK, settle
 
 #: Labelled documents the classifier learns from: those with the smallest hash of their key.
 TRAINING_DOCUMENTS = 20_000
-#: Words the classifier knows: those that tell domains apart best.
-VOCABULARY = 512
+#: Words count by hash; so many hash values are told apart, whatever the size of the corpus.
+BUCKETS = 1 << 14
+
 
+def _words(text: Column) -> Column:
+    """Runs of letters and runs of signs."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\x20\x09-\x0D]+"), F.lit(0))
 
-def _distinct_words(text: Column) -> Column:
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"\p{L}+|[^\p{L}\x20\x09-\x0D]+"), F.lit(0)))
 
+def _featured(rows: DataFrame) -> DataFrame:
+    """Which hash values the words of a row have, as a sparse vector; the words go."""
+    return HashingTF(numFeatures=BUCKETS, binary=True, inputCol="words", outputCol="features").transform(rows).drop("words")
 
-def learn(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> dict:
-    """A naive Bayes model over the presence of words: `domains`, `prior` and `weights` by word.
 
-    `labels` has `doc_id` and `domain`. The model has at most VOCABULARY words,
-    so it travels inside the query's expressions.
+def learn(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], LogisticRegressionModel | None]:
+    """The domains, in the order of the probabilities, and a logistic regression on the presence of words.
+
+    `labels` has `doc_id` and `domain`. Without a labelled document there are no domains and no model.
     """
     chosen = (
         labels.where("doc_id is not null and domain is not null")
         .groupBy("doc_id").agg(F.min("domain").alias("domain"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
     )
-    known = settle(
-        docs.join(F.broadcast(chosen), "doc_id").select("domain", _distinct_words(F.col("text")).alias("words")), "labelled"
-    )
-    sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
-    domains = sorted(sizes)
+    known = settle(_featured(docs.join(F.broadcast(chosen), "doc_id").select("domain", _words(F.col("text")).alias("words"))), "labelled")
+    domains = sorted(row.domain for row in known.select("domain").distinct().collect())
     if not domains:
-        return {"domains": [], "prior": [], "weights": {}}
-    total = sum(sizes.values())
-    held = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
-    counts = known.select("domain", F.explode("words").alias("word")).groupBy("word").agg(*held)
-    rate = lambda i: (F.col(f"n{i}") + 0.5) / (sizes[domains[i]] + 1.0)
-    overall = sum((F.col(f"n{i}") for i in range(len(domains))), F.lit(0)) / total
-    # Information between a word's presence and the domain, up to a constant.
-    gain = sum(
-        (
-            F.lit(sizes[d] / total)
-            * (rate(i) * F.ln(rate(i) / (overall + 0.5 / total)) + (1 - rate(i)) * F.ln((1 - rate(i)) / (1 - overall + 0.5 / total)))
-            for i, d in enumerate(domains)
-        ),
-        F.lit(0.0),
-    )
-    best = counts.orderBy(gain.desc(), "word").limit(VOCABULARY).collect()
-    weights, prior = {}, [math.log(sizes[d] / total) for d in domains]
-    for row in best:
-        shares = [(row[f"n{i}"] + 0.5) / (sizes[d] + 1.0) for i, d in enumerate(domains)]
-        weights[row.word] = [math.log(p / (1 - p)) for p in shares]
-        prior = [p + math.log(1 - share) for p, share in zip(prior, shares, strict=True)]
-    return {"domains": domains, "prior": prior, "weights": weights}
-
-
-def posteriors(text: Column, model: dict) -> Column:
-    """Probability of each domain, in the model's order."""
-    words = sorted(model["weights"])
-    known = F.array_intersect(_distinct_words(text), F.lit(words) if words else F.array().cast("array<string>"))
-    table = F.map_from_arrays(F.lit(words), F.lit([model["weights"][w] for w in words])) if words else None
-    start = F.lit([float(p) for p in model["prior"]])
-    logs = start if table is None else F.aggregate(
-        known, start, lambda total, word: F.zip_with(total, table[word], lambda a, b: a + b)
-    )
-    scaled = F.transform(F.array(logs), lambda x: F.transform(x, lambda v: F.exp(v - F.array_max(x))))[0]
-    return F.transform(F.array(scaled), lambda x: F.transform(x, lambda v: v / F.aggregate(x, F.lit(0.0), lambda a, b: a + b)))[0]
+        return [], None
+    place = (F.array_position(F.lit(domains), F.col("domain")) - 1).cast("double")
+    fit = LogisticRegression(maxIter=40, regParam=0.002, standardization=False)
+    return domains, fit.fit(known.select(place.alias("label"), "features"))
+
 
+def with_shares(rows: DataFrame, domains: list[str], model: LogisticRegressionModel) -> DataFrame:
+    """Replace `words` by `shares`, the probability of each domain."""
+    scored = model.transform(_featured(rows))
+    shares = F.slice(vector_to_array("probability"), 1, len(domains)).alias("shares")
+    return scored.select(*(c for c in rows.columns if c != "words"), shares)
 
-def fit_rates(members: DataFrame, targets: list[float], rounds: int = 60, tolerance: float = 0.002) -> tuple[DataFrame, list[float]]:
+
+def _replayed(steps: list[np.ndarray]) -> Column:
+    """The rate of a document after the steps, kept at zero or more after each."""
+    rate = F.lit(1.0)
+    for step in steps:
+        change = sum((F.lit(float(x)) * F.col("shares")[k] for k, x in enumerate(step)), F.lit(0.0))
+        rate = F.greatest(F.lit(0.0), rate + change)
+    return rate
+
+
+def _expected(members: DataFrame, rate: Column, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected words of each domain, and how they react to a step of the documents with a rate above zero."""
+    share = lambda k: F.col("shares")[k]
+    words = members.withColumn("rate", rate)
+    sums = [F.sum(F.col("rate") * F.col("n_words") * share(k)) for k in range(size)]
+    moved = [F.sum(F.when(F.col("rate") > 0, F.col("n_words") * share(j) * share(k))) for j in range(size) for k in range(size)]
+    found = np.array([x or 0.0 for x in words.agg(*sums, *moved).first()])
+    return found[:size], found[size:].reshape(size, size)
+
+
+def fit_rates(members: DataFrame, targets: list[float], rounds: int = 30, tolerance: float = 0.002) -> tuple[DataFrame, list[float]]:
     """Add `rate` to rows of `n_words` and `shares` by projected gradient least squares.
 
-    Each round needs only the domains' expected totals, one number per domain.
+    Steps are scaled by how the totals react to them, so that a few suffice; one
+    that brings no gain is halved. Each round needs only a few sums over all documents.
     Starting from one, rates follow from the history of steps, so no round writes
     or shuffles the documents. Returns the rows and the totals reached.
     """
-    size = len(targets)
-    totals = lambda rate: [F.sum(rate * F.col("n_words") * F.col("shares")[k]) for k in range(size)]
-    reached = [x or 0.0 for x in members.agg(*totals(F.lit(1.0))).first()]
-    mass, steps, rate = [max(x, 1.0) for x in reached], [], F.lit(1.0)
+    goal, steps = np.array(targets), []
+    reached, reaction = _expected(members, F.lit(1.0), len(targets))
+    step = None
     for _ in range(rounds):
-        if all(abs(r - t) <= tolerance * max(t, 1.0) for r, t in zip(reached, targets, strict=True)):
+        if np.all(np.abs(goal - reached) <= tolerance * np.maximum(goal, 1.0)):
             break
-        steps.append([(t - r) / m for t, r, m in zip(targets, reached, mass, strict=True)])
-        rate = F.aggregate(
-            F.lit(steps), F.lit(1.0),
-            lambda r, step: F.greatest(F.lit(0.0), r + sum((step[k] * F.col("shares")[k] for k in range(1, size)), step[0] * F.col("shares")[0])),
-        )
-        reached = [x or 0.0 for x in members.agg(*totals(rate)).first()]
-    return members.withColumn("rate", rate), reached
+        step = np.linalg.lstsq(reaction, goal - reached, rcond=1e-9)[0] if step is None else step / 2
+        tried, next_reaction = _expected(members, _replayed([*steps, step]), len(targets))
+        if np.linalg.norm(goal - tried) < np.linalg.norm(goal - reached):
+            steps.append(step)
+            reached, reaction, step = tried, next_reaction, None
+    return members.withColumn("rate", _replayed(steps)), reached.tolist()
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], *, whole: tuple[str, ...] = ()) -> DataFrame:
@@ -112,24 +109,24 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], *, whole:
     that its expectation is the rate. Domains without a labelled document get
     no words; without labels at all every rate is 1. Null and empty texts have no words.
     """
-    model = learn(docs, labels)
+    domains, model = learn(docs, labels)
     words = F.coalesce(F.regexp_count("text", F.lit(f"[^{BLANK}]+")), F.lit(0)).cast("bigint").alias("n_words")
-    if not model["domains"]:
+    if not domains:
         none = F.lit(None).cast("map<string,double>").alias("domains")
         return docs.select("doc_id", words, none, F.lit(1.0).alias("rate"), F.lit(1).cast("bigint").alias("copies"))
-    members = settle(docs.select("doc_id", words, posteriors(F.col("text"), model).alias("shares")), "domain-shares")
-    present = members.agg(*(F.sum(F.col("n_words") * F.col("shares")[k]) for k in range(len(model["domains"])))).first()
-    share = {d: weights.get(d, 0.0) for d in model["domains"]}
+    members = settle(with_shares(docs.select("doc_id", words, _words(F.col("text")).alias("words")), domains, model), "domain-shares")
+    present = members.agg(*(F.sum(F.col("n_words") * F.col("shares")[k]) for k in range(len(domains)))).first()
+    share = {d: weights.get(d, 0.0) for d in domains}
     size = sum(x or 0.0 for x in present)
-    for domain, words_now in zip(model["domains"], present, strict=True):
+    for domain, words_now in zip(domains, present, strict=True):
         if domain in whole and share[domain] > 0:
             size = max(size, (words_now or 0.0) * sum(share.values()) / share[domain])
     scale = size / (sum(share.values()) or 1.0)
-    rated, _ = fit_rates(members, [share[d] * scale for d in model["domains"]])
+    rated, _ = fit_rates(members, [share[d] * scale for d in domains])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000.0
     return rated.select(
         "doc_id", "n_words",
-        F.map_from_arrays(F.lit(model["domains"]), "shares").alias("domains"),
+        F.map_from_arrays(F.lit(domains), "shares").alias("domains"),
         "rate",
         F.floor(F.col("rate") + draw).alias("copies"),
     )
