@@ -21,6 +21,8 @@ from ampline.llm.common import BLANK, settle
 TRAINING_DOCUMENTS = 20_000
 #: Words count by hash; so many hash values are told apart, whatever the size of the corpus.
 BUCKETS = 1 << 14
+#: Weight of the squared coefficients in the fit.
+PENALTY = 0.0001
 
 
 def _words(text: Column) -> Column:
@@ -48,7 +50,7 @@ def learn(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING
     if not domains:
         return [], None
     place = (F.array_position(F.lit(domains), F.col("domain")) - 1).cast("double")
-    fit = LogisticRegression(maxIter=40, regParam=0.002, standardization=False)
+    fit = LogisticRegression(maxIter=40, regParam=PENALTY, standardization=False)
     return domains, fit.fit(known.select(place.alias("label"), "features"))
 
 
@@ -106,7 +108,8 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], *, whole:
     `weights` are the domains' shares of the mix. The mix is as large as the
     corpus, or as large as it takes for the domains in `whole` to keep every
     word they have. `copies` rounds the rate up or down by a hash of the key, so
-    that its expectation is the rate. Domains without a labelled document get
+    that its expectation is the rate; but a document that is more likely than not
+    of a domain in `whole` stays at least once. Domains without a labelled document get
     no words; without labels at all every rate is 1. Null and empty texts have no words.
     """
     domains, model = learn(docs, labels)
@@ -124,11 +127,12 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], *, whole:
     scale = size / (sum(share.values()) or 1.0)
     rated, _ = fit_rates(members, [share[d] * scale for d in domains])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000.0
+    kept = sum((F.col("shares")[k] for k, d in enumerate(domains) if d in whole), F.lit(0.0)) > 0.5
     return rated.select(
         "doc_id", "n_words",
         F.map_from_arrays(F.lit(domains), "shares").alias("domains"),
         "rate",
-        F.floor(F.col("rate") + draw).alias("copies"),
+        F.greatest(F.floor(F.col("rate") + draw), kept.cast("bigint")).alias("copies"),
     )
 
 
