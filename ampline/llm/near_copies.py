@@ -75,7 +75,8 @@ def counter_of(found: np.ndarray) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, and at the end one row with the partition's shingle counters."""
     counts = np.zeros(COUNTERS, np.int64)
-    schema = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("node", pa.int64()), ("bits", pa.binary()), ("counts", pa.list_(pa.int64()))])
+    schema = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("node", pa.int64()), ("bits", pa.binary()), ("counter", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
+    nothing = lambda rows: [pa.nulls(rows, pa.list_(pa.int64()))] * 2
     for batch in batches:
         sizes, nodes, bits, held, waiting = [], [], [], [], 0
         for _, words in words_of(batch.column(1), lower=True):
@@ -91,11 +92,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held:
             counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signed(np.array(nodes, np.uint64))), pa.array(bits, pa.binary()), pa.nulls(len(sizes), schema.field("counts").type)],
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signed(np.array(nodes, np.uint64))), pa.array(bits, pa.binary()), *nothing(len(sizes))],
             schema=schema,
         )
-    total = pa.ListArray.from_arrays(pa.array([0, COUNTERS], pa.int32()), pa.array(counts))
-    yield pa.RecordBatch.from_arrays([*(pa.nulls(1, f.type) for f in list(schema)[:-1]), total], schema=schema)
+    used = np.flatnonzero(counts)
+    totals = [pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), pa.array(x)) for x in (used, counts[used])]
+    yield pa.RecordBatch.from_arrays([*(pa.nulls(1, f.type) for f in list(schema)[:-2]), *totals], schema=schema)
 
 
 def frequent_from(load: np.ndarray) -> float:
@@ -153,8 +155,8 @@ def _index(batches: Iterator[pa.RecordBatch], load: np.ndarray) -> Iterator[pa.R
         lengths = [len(p[0]) for p in parts]
         column = lambda k, kind: np.repeat(np.array([p[k] for p in parts], kind), lengths)
         return pa.RecordBatch.from_arrays(
-            [pa.array(signed(np.concatenate([p[0] for p in parts]))), pa.array(column(1, np.int32)), pa.array(signed(column(2, np.uint64))), pa.array(column(3, np.int64)), pa.array(column(4, np.int64))],
-            names=["signature", "split", "node", "size", "common"],
+            [pa.array(signed(np.concatenate([p[0] for p in parts]))), pa.array(column(1, np.int32)), pa.array(signed(column(2, np.uint64))), pa.array(column(3, np.int64)), pa.array(column(4, np.int64)), pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))],
+            names=["signature", "split", "node", "size", "common", "place"],
         )
 
     limit = frequent_from(load)
@@ -239,11 +241,13 @@ def near_copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     has another key. An empty table gives an empty result.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    first = settle(docs.mapInArrow(_describe, "id bigint, size bigint, node bigint, bits binary, counts array<bigint>"), "shingled")
+    first = settle(docs.mapInArrow(_describe, "id bigint, size bigint, node bigint, bits binary, counter array<bigint>, counts array<bigint>"), "shingled")
     described = first.where("counts is null")
-    load = first.where("counts is not null").select(F.posexplode("counts").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n"))
-    load = load.orderBy("at").toArrow()["n"].to_numpy() if not described.isEmpty() else np.zeros(COUNTERS, np.int64)
-    index = docs.select("text").mapInArrow(partial(_index, load=load), "signature bigint, split int, node bigint, size bigint, common bigint")
+    counted = first.where("counts is not null").select(F.explode(F.arrays_zip("counter", "counts")).alias("x"))
+    counted = counted.groupBy("x.counter").agg(F.sum("x.counts").alias("n")).toArrow()
+    load = np.zeros(COUNTERS, np.int64)
+    load[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    index = docs.select("text").mapInArrow(partial(_index, load=load), "signature bigint, split int, node bigint, size bigint, common bigint, place int")
     entry = Window.partitionBy("signature", "split")
     one = F.struct("common", "node", "size")
     shared = settle(
@@ -276,11 +280,24 @@ def _best(led: DataFrame) -> DataFrame:
 
 
 def _open_entries(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Rows of the entries whose nodes are still in different components."""
-    rows = shared.select("signature", F.when(F.col("split") >= 0, F.col("common")).alias("common"), "node", "size").join(grouped, "node", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
-    torn = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return settle(rows.join(torn.select("signature"), "signature", "left_semi").distinct(), "open-entries")
+    """Rows of the entries whose nodes are still in different components.
+
+    The shingles of a passage that several texts share have the same nodes, and so
+    give the same pairs: of all entries that hold the same nodes, the first in the
+    order of shingles stays. `place` is where a rare shingle comes in the order of its set.
+    """
+    rows = shared.select(
+        "signature", "node", "size",
+        F.when(F.col("split") < 0, F.col("place")).alias("place"),
+        F.when(F.col("split") >= 0, F.col("common")).alias("common"),
+    ).distinct()
+    rows = rows.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = [F.sum(F.xxhash64("node", F.lit(seed)).cast("decimal(20)")).alias(f"nodes{seed}") for seed in (1, 2)]
+    torn = rows.groupBy("signature", F.col("common").isNull().alias("rare")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("place").alias("place"), *nodes
+    )
+    first = torn.where("low <> high").groupBy("rare", "nodes1", "nodes2").agg(F.min(F.struct("place", "signature"))["signature"].alias("signature"))
+    return settle(rows.join(first.select("signature").distinct(), "signature", "left_semi"), "open-entries")
 
 
 def _apart(entries: DataFrame) -> DataFrame:
@@ -288,14 +305,18 @@ def _apart(entries: DataFrame) -> DataFrame:
 
     Sets that share a rare shingle meet in the entry of one. So those that meet in
     an entry of frequent ones matter only if they can be similar by those alone.
+    And of the rare shingles that two similar sets share, the first leaves enough
+    shingles behind it in both.
     """
-    other = entries.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "common")))
+    other = entries.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "common", "place")))
     enough = (WHOLE + PART) * F.least("common", "other_common") >= PART * (F.col("size") + F.col("other_size"))
+    rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    early = (WHOLE + PART) * rest >= PART * (F.col("size") + F.col("other_size"))
     return (
         entries.join(other, "signature")
         .where("node < other_node and component <> other_component")
         .where(_comparable(F.col("size"), F.col("other_size")))
-        .where(F.col("common").isNull() | enough)
+        .where(F.when(F.col("common").isNull(), early).otherwise(enough))
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         .distinct()
     )
