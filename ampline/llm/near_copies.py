@@ -32,6 +32,8 @@ SHINGLE = 5
 PART, WHOLE = 3, 4
 #: Counters of shingles by hash; their number doesn't grow with the data.
 COUNTERS = 1 << 18
+#: 64-bit words of the bitmaps that are compared while pairs are formed; no bitmap is shorter.
+FOLDED = 16
 #: An entry of frequent shingles is split over so many groups, each with a leader.
 SPLITS = 64
 
@@ -47,8 +49,8 @@ def _set_key(found: np.ndarray) -> int:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    """Parities of the set's shingles by hash, two to four bits for each shingle."""
-    bits = 1 << max(6, int(2 * len(found)).bit_length())
+    """Parities of the set's shingles by hash, two to four bits for each shingle, or more if they are few."""
+    bits = max(64 * FOLDED, 1 << int(2 * len(found)).bit_length())
     odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -67,6 +69,13 @@ def may_link(one: bytes, other: bytes, sizes: int) -> bool:
     return int(np.bitwise_count(a ^ b).sum()) * (WHOLE + PART) <= (WHOLE - PART) * sizes
 
 
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bring the bitmaps to equal lengths."""
+    for batch in batches:
+        folded = [signed(np.bitwise_xor.reduce(np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, FOLDED))) for x in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(folded, pa.list_(pa.int64()))], names=["node", "folded"])
+
+
 def counter_of(found: np.ndarray) -> np.ndarray:
     """The counter of each shingle."""
     return (found >> np.uint64(64 - 18)).astype(np.int64)
@@ -256,7 +265,7 @@ def near_copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
         "shared-signatures",
     )
     linked = _lead_links(shared, described, docs)
-    apart = _apart(_open_entries(shared, components(linked)))
+    apart = _apart(_open_entries(shared, components(linked)), described)
     linked = linked.union(_links(apart.join(linked, ["a", "b"], "left_anti"), described, docs))
     return _grouped(described, components(linked)).withColumnsRenamed({"id": key, "size": "n_shingles"})
 
@@ -300,15 +309,19 @@ def _open_entries(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     return settle(rows.join(first.select("signature").distinct(), "signature", "left_semi"), "open-entries")
 
 
-def _apart(entries: DataFrame) -> DataFrame:
+def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
     """All pairs that share an entry, may be similar and are in different components.
 
     Sets that share a rare shingle meet in the entry of one. So those that meet in
     an entry of frequent ones matter only if they can be similar by those alone.
     And of the rare shingles that two similar sets share, the first leaves enough
-    shingles behind it in both.
+    shingles behind it in both. Last, the folded bitmaps must allow a link as in
+    `may_link`, so that texts that share no more than a passage give no row.
     """
-    other = entries.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "common", "place")))
+    bitmaps = described.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("bits").alias("bits"))
+    entries = entries.join(bitmaps.mapInArrow(_fold, "node bigint, folded array<bigint>"), "node")
+    other = entries.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "common", "place", "folded")))
+    differing = " + ".join(f"bit_count(get(folded, {i}) ^ get(other_folded, {i}))" for i in range(FOLDED))
     enough = (WHOLE + PART) * F.least("common", "other_common") >= PART * (F.col("size") + F.col("other_size"))
     rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     early = (WHOLE + PART) * rest >= PART * (F.col("size") + F.col("other_size"))
@@ -317,6 +330,7 @@ def _apart(entries: DataFrame) -> DataFrame:
         .where("node < other_node and component <> other_component")
         .where(_comparable(F.col("size"), F.col("other_size")))
         .where(F.when(F.col("common").isNull(), early).otherwise(enough))
+        .where(f"({differing}) * {WHOLE + PART} <= {WHOLE - PART} * (size + other_size)")
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         .distinct()
     )
