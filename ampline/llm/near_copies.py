@@ -125,9 +125,11 @@ def classes(size: int) -> list[tuple[int, int]]:
     return [(s, int((WHOLE / PART) ** s / 8)) for s in (scale, scale + 1)]
 
 
-def signatures(found: np.ndarray, load: np.ndarray, limit: float) -> tuple[int, np.ndarray, np.ndarray]:
+def signatures(found: np.ndarray, load: np.ndarray, limit: float) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """How many shingles are frequent, and what the set is indexed under: single rare shingles, and pairs of frequent ones of a class.
 
+    The last array is 0 for pairs of the set's own scale and 1 for those of the next.
+
     Shingles are ordered by the load of their counters. Any order is right; this
     one keeps shingles that many documents share out of the prefixes.
     """
@@ -138,11 +140,12 @@ def signatures(found: np.ndarray, load: np.ndarray, limit: float) -> tuple[int,
     spare = len(found) * (WHOLE - PART) // WHOLE
     singles = rare[: spare + 1]
     if len(rare) > spare:
-        return len(common), singles, np.zeros(0, np.uint64)
-    combined = []
-    for scale, count in classes(len(found)):
+        return len(common), singles, np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    combined, above = [], []
+    for upper, (scale, count) in enumerate(classes(len(found))):
         if not count:
             combined.append(mixed(common[: spare + 1 - len(rare)] + np.uint64(1)))
+            above.append(np.zeros(len(combined[-1]), np.int32))
             continue
         prefix = common[: spare + count + 1 - len(rare)]
         place = mixed(prefix) % np.uint64(count)
@@ -154,17 +157,21 @@ def signatures(found: np.ndarray, load: np.ndarray, limit: float) -> tuple[int,
                 break
             first, second = prefix[:-step][same], prefix[step:][same]
             combined.append(mixed(mixed(first + np.uint64(scale + 2)) + second))
-    return len(common), singles, np.unique(np.concatenate(combined)) if combined else np.zeros(0, np.uint64)
+            above.append(np.full(len(first), upper, np.int32))
+    if not combined:
+        return len(common), singles, np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    keys, first = np.unique(np.concatenate(combined), return_index=True)
+    return len(common), singles, keys, np.concatenate(above)[first]
 
 
 def _index(batches: Iterator[pa.RecordBatch], load: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Signature rows of each document; `split` spreads the entries of frequent shingles."""
 
-    def rows(parts: list[tuple[np.ndarray, int, int, int, int]]) -> pa.RecordBatch:
+    def rows(parts: list[tuple[np.ndarray, int, int, int, int, np.ndarray]]) -> pa.RecordBatch:
         lengths = [len(p[0]) for p in parts]
         column = lambda k, kind: np.repeat(np.array([p[k] for p in parts], kind), lengths)
         return pa.RecordBatch.from_arrays(
-            [pa.array(signed(np.concatenate([p[0] for p in parts]))), pa.array(column(1, np.int32)), pa.array(signed(column(2, np.uint64))), pa.array(column(3, np.int64)), pa.array(column(4, np.int64)), pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))],
+            [pa.array(signed(np.concatenate([p[0] for p in parts]))), pa.array(column(1, np.int32)), pa.array(signed(column(2, np.uint64))), pa.array(column(3, np.int64)), pa.array(column(4, np.int64)), pa.array(np.concatenate([p[5] for p in parts]))],
             names=["signature", "split", "node", "size", "common", "place"],
         )
 
@@ -176,10 +183,10 @@ def _index(batches: Iterator[pa.RecordBatch], load: np.ndarray) -> Iterator[pa.R
             if not len(found):
                 continue
             node = _set_key(found)
-            common, *keyed = signatures(found, load, limit)
-            for split, keys in zip((-1, node % SPLITS), keyed, strict=True):
+            common, singles, combined, above = signatures(found, load, limit)
+            for split, keys, places in ((-1, singles, np.arange(len(singles), dtype=np.int32)), (node % SPLITS, combined, above)):
                 if len(keys):
-                    parts.append((keys, split, node, len(found), common))
+                    parts.append((keys, split, node, len(found), common, places))
                     waiting += len(keys)
             if waiting > 200_000:
                 yield rows(parts)
@@ -293,11 +300,11 @@ def _open_entries(shared: DataFrame, grouped: DataFrame) -> DataFrame:
 
     The shingles of a passage that several texts share have the same nodes, and so
     give the same pairs: of all entries that hold the same nodes, the first in the
-    order of shingles stays. `place` is where a rare shingle comes in the order of its set.
+    order of shingles stays. `place` is where a rare shingle comes in the order of its set;
+    for frequent ones it is 0 in entries of the set's own scale, which so come first.
     """
     rows = shared.select(
-        "signature", "node", "size",
-        F.when(F.col("split") < 0, F.col("place")).alias("place"),
+        "signature", "node", "size", "place",
         F.when(F.col("split") >= 0, F.col("common")).alias("common"),
     ).distinct()
     rows = rows.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -315,7 +322,8 @@ def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
     Sets that share a rare shingle meet in the entry of one. So those that meet in
     an entry of frequent ones matter only if they can be similar by those alone.
     And of the rare shingles that two similar sets share, the first leaves enough
-    shingles behind it in both. Last, the folded bitmaps must allow a link as in
+    shingles behind it in both. Sets of one scale meet in its entries and those of
+    the next; the first are enough. Last, the folded bitmaps must allow a link as in
     `may_link`, so that texts that share no more than a passage give no row.
     """
     bitmaps = described.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("bits").alias("bits"))
@@ -323,6 +331,7 @@ def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
     other = entries.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "common", "place", "folded")))
     differing = " + ".join(f"bit_count(get(folded, {i}) ^ get(other_folded, {i}))" for i in range(FOLDED))
     enough = (WHOLE + PART) * F.least("common", "other_common") >= PART * (F.col("size") + F.col("other_size"))
+    enough &= F.least("place", "other_place") == 0
     rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     early = (WHOLE + PART) * rest >= PART * (F.col("size") + F.col("other_size"))
     return (
