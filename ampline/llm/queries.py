@@ -17,6 +17,7 @@ from ampline.llm import (
 from ampline.llm import repeated_passages as passages
 from ampline.llm.common import table
 from ampline.llm.near_copies import near_copy_groups
+from ampline.llm.vector_copies import vector_copies
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +68,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Long passages that several documents share."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that point in nearly the same direction."""
+    return vector_copies(table(spark, folder, "embeddings"))
