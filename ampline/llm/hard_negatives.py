@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,10 +78,10 @@ PACKED = "block string, ids binary, labels binary, residues binary"
 def _pack(batches: Iterator[pa.RecordBatch], rows: int, primes: list[int], scale: int) -> Iterator[pa.RecordBatch]:
     """Blocks of up to `rows` vectors of one length in order of their ids, as plain bytes."""
     for batch in batches:
-        sizes = pa.compute.list_value_length(batch["vector"])
-        alike = [batch.filter(pa.compute.equal(sizes, size)) for size in sizes.unique()]
+        sizes = pc.list_value_length(batch["vector"])
+        alike = [batch.filter(pc.equal(sizes, size)) for size in sizes.unique()]
         for part in (same.slice(low, rows) for same in alike for low in range(0, same.num_rows, rows)):
-            part = part.take(pa.compute.sort_indices(part["id"]))
+            part = part.take(pc.sort_indices(part["id"]))
             whole = np.floor(scale * matrix(part["vector"])).astype(np.int64)
             ids = part["id"].to_numpy()
             values = [

@@ -19,6 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ def _across(border: pa.Table, window: int, least: float) -> pa.Table:
     border = border.sort_by("place")
     found = []
     for size in border["size"].unique().to_pylist():
-        rows = border.filter(pa.compute.equal(border["size"], size)).combine_chunks()
+        rows = border.filter(pc.equal(border["size"], size)).combine_chunks()
         vectors = matrix(rows["vector"].combine_chunks())
         found.append(
             _compared(list(zip(rows["id"].to_pylist(), rows["section"].to_pylist(), vectors)), window, least)
