@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ampline.functions import ratio_half_up, ratio_half_up_sql
 from ampline.operators.common import with_scalars
+from ampline.operators.nearest import nearest_km
 from ampline.operators.stations import TIERS
 
 REGION = ["state", "county", "city"]
@@ -266,6 +267,30 @@ ENRICH_FACT = ["vin", "model_year", "make", "model", "ev_type_short", "city", "c
 ENRICH_DIM = ["station_id", "station_name", "power_level_kw", "num_ports", "network", "charging_tier"]
 
 
+POINT = r"^\\s*POINT\\s*\\(\\s*([-+]?[0-9]*\\.?[0-9]+)\\s+([-+]?[0-9]*\\.?[0-9]+)\\s*\\)\\s*$"
+
+
+def fast_charger_distance(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Mean and greatest distance from the vehicles of each city to their nearest fast charger anywhere.
+
+    Vehicles without a readable location count in ``total_evs`` only. Vehicles at one
+    place are counted first and looked up once.
+    """
+    place = ["state", "county", "city"]
+    located = fact.selectExpr(
+        *place, f"double(nullif(regexp_extract(vehicle_location, '{POINT}', 2), '')) AS latitude",
+        f"double(nullif(regexp_extract(vehicle_location, '{POINT}', 1), '')) AS longitude",
+    ).groupBy(*place, "latitude", "longitude").agg(F.count(F.lit(1)).alias("evs"))
+    fast = dim.where(F.col("charging_tier") == TIERS[0]).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    near = nearest_km(located.where("latitude IS NOT NULL"), fast)
+    return located.join(near, ["latitude", "longitude"], "left").groupBy(*place).agg(
+        F.sum("evs").alias("total_evs"),
+        F.coalesce(F.sum(F.expr("CASE WHEN latitude IS NOT NULL THEN evs END")), F.lit(0)).cast("bigint").alias("located_evs"),
+        F.expr("sum(km * evs) / sum(CASE WHEN km IS NOT NULL THEN evs END) AS avg_distance_km"),
+        F.max("km").alias("max_distance_km"),
+    )
+
+
 def enrich(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each registration with every station of its city and state; registrations
     without one keep NULL station columns. County and ZIP are not keys.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampline.functions import normalize_city, trim_spaces
-from ampline.sources.tables import STATION_PAYLOAD_NAMES
+from ampline.sources.tables import SCHEMAS, STATION_PAYLOAD_NAMES
 
 KEY = "station_id"
 PAYLOAD = STATION_PAYLOAD_NAMES
@@ -315,6 +315,78 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def station_history(changes: DataFrame, slice_changes: int = 1_000_000) -> DataFrame:
+    """Every version of every station: one row per applied change, with the period in which it held.
+
+    Which changes apply follows :func:`apply_changes`; repeated rows count once. A
+    delete keeps the payload of the version before it. Versions are numbered by feed
+    position within slices of ``slice_changes`` positions, and only one row per station
+    and slice is ordered across slices, so no station's whole history meets in one task.
+    """
+    feed = _change_rows(changes, "change_id", "captured_at", revive=False).where("is_ins OR is_del")
+    feed = feed.dropDuplicates(["ord"]).withColumn("slice", F.expr(f"ord DIV {slice_changes}"))
+    same = F.expr(f"{KEY} <=> other_key AND slice = other_slice")
+    inserts = feed.groupBy(KEY, "slice").agg(F.expr("min(CASE WHEN is_ins THEN ord END) AS first_ord"))
+    inserts = inserts.selectExpr(
+        f"{KEY} AS other_key", "slice AS other_slice", f"min(first_ord) OVER (PARTITION BY {KEY}) AS first_ord"
+    )
+    applied = feed.join(inserts, same).where("ord = first_ord OR (ord > first_ord AND (is_upd OR is_del))")
+    applied = applied.selectExpr(KEY, "slice", "ord", "ts", "is_del", "CASE WHEN is_ins THEN payload END AS image")
+    slices = applied.groupBy(KEY, "slice").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.expr("max_by(image, CASE WHEN image IS NOT NULL THEN ord END) AS last_image"),
+        F.min_by("ts", "ord").alias("first_ts"),
+    )
+    across = f"OVER (PARTITION BY {KEY} ORDER BY slice"
+    before = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = slices.selectExpr(
+        f"{KEY} AS other_key", "slice AS other_slice", f"coalesce(sum(versions) {before}, 0) AS versions_before",
+        f"last(last_image, true) {before} AS image_before", f"struct(lead(first_ts) {across}) AS ts) AS next_start",
+        f"lead(slice) {across}) IS NULL AS is_last_slice",
+    )
+    within = f"OVER (PARTITION BY {KEY}, slice ORDER BY ord"
+    numbered = applied.selectExpr(
+        "*", f"row_number() {within}) AS place", f"last(image, true) {within}) AS image_here",
+        f"lead(ts) {within}) AS next_ts", f"lead(ord) {within}) IS NULL AS is_last_here",
+    )
+    joined = numbered.join(carried, same)
+    return joined.selectExpr(
+        KEY, "place + versions_before AS version", "ord AS change_id",
+        "coalesce(image_here, image_before) AS payload", "is_del AS is_deleted", "ts AS valid_from",
+        "CASE WHEN is_last_here THEN next_start.ts ELSE next_ts END AS valid_to",
+        "is_last_here AND is_last_slice AS is_current",
+    ).selectExpr(
+        KEY, "version", "change_id", *[f"payload.{c} AS {c}" for c in PAYLOAD],
+        "is_deleted", "valid_from", "valid_to", "is_current",
+    )
+
+
+#: What a column of the typed station table holds when a delivery leaves it out.
+DEFAULTS = {"num_ports": "1", "status": "'Active'", "last_updated": "now"}
+
+
+def read_deliveries(deliveries: DataFrame, now: object, column: str = "delivery") -> DataFrame:
+    """Station rows from JSON objects: members that an object leaves out take their column's default.
+
+    A member that is JSON null stays NULL. ``now`` is the load time, the default of
+    ``last_updated``. Values are kept as delivered.
+    """
+    types = {f.name: f.dataType.simpleString() for f in SCHEMAS["station_snapshots"].fields if f.name in (KEY, *PAYLOAD)}
+    texts = ", ".join(f"{c} string" for c in types)
+    parsed = deliveries.select(
+        F.from_json(column, texts).alias("given"), F.json_object_keys(column).alias("members"),
+        F.lit(now).cast("timestamp_ntz").alias("now"),
+    )
+
+    def value(name: str, kind: str) -> str:
+        given = f"CAST(given.{name} AS {kind})"
+        if name in DEFAULTS:
+            given = f"CASE WHEN array_contains(members, '{name}') THEN {given} ELSE {DEFAULTS[name]} END"
+        return f"CAST({given} AS {kind}) AS {name}"
+
+    return parsed.selectExpr(*[value(c, types[c]) for c in (KEY, *PAYLOAD)])
+
+
 def snapshot_changes_in_order(diff: DataFrame) -> DataFrame:
     """Give snapshot-derived changes a feed position: by snapshot, then
     pre-images, deletes, inserts and post-images."""

@@ -228,6 +228,20 @@ def clean_vehicles(raw: DataFrame, strict: bool = False) -> DataFrame:
     return clean_vehicle_rows(best, "cand.rec", "cand.source_file_name", "cand.loaded_at")
 
 
+#: What tells the rows of the Silver table apart, and which of several loads stays (see :func:`latest_order`).
+SILVER_KEYS = ["vin_key", "year_key"]
+SILVER_RANK = "struct(loaded_at is null, loaded_at, source_file_name, source_file_row)"
+
+
+def silver_candidates(raw: DataFrame) -> DataFrame:
+    """The Silver row of every raw record with a VIN position, with its keys and row index, for merging into a Silver table."""
+    parsed = raw.select(json_array("raw_data").alias("rec"), *LINEAGE).where(width(F.col("rec")) > VIN_POS)
+    keyed = parsed.select("rec", *LINEAGE, *record_keys(F.col("rec")))
+    return clean_vehicle_rows(
+        keyed, "rec", "source_file_name", "loaded_at", keep=(*SILVER_KEYS, "source_file_row")
+    )
+
+
 def fact_registrations(silver: DataFrame) -> DataFrame:
     """Gold registration fact: short EV type, clean-fuel flag, registration time.
 

@@ -9,11 +9,14 @@ under the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ampline.functions import json_array, position
+from ampline.functions import json_array, position, stable_id
 from ampline.operators import (
     approx,
     audit,
@@ -26,10 +29,13 @@ from ampline.operators import (
 )
 from ampline.plans.lakehouse import Lakehouse, lakehouse, rebuild
 from ampline.sources import documents
-from ampline.sources.sinks import export_partitioned, export_table, materialize, write_run_partition
-from ampline.sources.tables import DLQ_COLUMNS
+from ampline.sources.home import KeyedTable
+from ampline.sources.sinks import export_partitioned, export_table, materialize, read_run_rows, write_run_rows
+from ampline.sources.tables import DLQ_COLUMNS, DQ_RESULT_COLUMNS, SCHEMAS
+from ampline.streaming.versions import exists
 
 DEFAULT_RUN_ID = "adhoc"
+LOG = logging.getLogger(__name__)
 
 
 def _lh(spark: SparkSession, root: str) -> Lakehouse:
@@ -45,13 +51,24 @@ def _gold(lh: Lakehouse, name: str, build) -> DataFrame:
     return lh._once(name, build)[0]
 
 
-def _appended(lh: Lakehouse, df: DataFrame, table: str, run_id: str) -> DataFrame:
-    """Write ``df`` as run ``run_id`` of audit table ``table``; return that run's rows."""
-    path = lh.path(table)
-    write_run_partition(df, path, run_id)
-    schema = StructType(df.schema.fields + [StructField("run_partition", StringType())])
-    back = lh.spark.read.schema(schema).parquet(path)
-    return back.filter(F.col("run_partition") == run_id).drop("run_partition")
+CHECK_LOG, BRONZE_QUEUE, SILVER_QUEUE = "audit_dq_results", "dlq_bronze", "dlq_silver"
+RAW_LOADS = "raw_ev_population"
+
+
+def _appended(lh: Lakehouse, df: DataFrame, table: str, run_id: str, part: str) -> DataFrame:
+    """Append ``df`` to an audit table as step ``part`` of run ``run_id``; return the appended rows."""
+    return write_run_rows(df, lh.lasting(table), run_id, part)
+
+
+def check_log(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The logged check results of all suites, of one run or of all."""
+    return read_run_rows(spark, _lh(spark, root).lasting(CHECK_LOG), SCHEMAS["dq_results"], run_id)
+
+
+def dead_letters(spark: SparkSession, root: str, layer: str, run_id: str | None = None) -> DataFrame:
+    """The dead-letter queue of a layer (BRONZE or SILVER), of one run or of all."""
+    table = BRONZE_QUEUE if layer == "BRONZE" else SILVER_QUEUE
+    return read_run_rows(spark, _lh(spark, root).lasting(table), SCHEMAS["dlq_entries"], run_id)
 
 
 # ------------------------------------------------------------------ Bronze vehicles
@@ -98,12 +115,15 @@ def landed_file_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_file_to_raw(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """Load every landed delivery straight into raw records, stamped with one load time; repeats load again."""
+    """Append the records of every landed delivery to the raw records, stamped with one load time; returns them.
+
+    Loading again appends them again.
+    """
     lh = _lh(spark, root)
     landed = lh.table("ev_landing_docs")
     now = now if now is not None else as_of(landed, "loaded_at")
     rows = documents.load_files(landed, quality.timestamp_value(now))
-    return materialize(rows, lh.path("raw_ev_population_direct_loads"), observe_rows=False)[0]
+    return write_run_rows(rows, lh.lasting(RAW_LOADS), f"load-{uuid.uuid4().hex}", "records")
 
 
 def staged_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +136,13 @@ def reconcile_flatten(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_
     lh = _lh(spark, root)
     raw = lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
-    return quality.reconcile_flatten(staged_documents(spark, root), raw, run_id, now)
+    found = quality.reconcile_flatten(staged_documents(spark, root), raw, run_id, now)
+    found = materialize(found, lh.path("flatten_counts"), observe_rows=False)[0]
+    logged = found.withColumn("run_id", F.lit(run_id)).withColumn(
+        "dq_id", stable_id(F.lit(run_id), F.lit("flatten"), F.col("check_name"))
+    )
+    _appended(lh, logged.select(*DQ_RESULT_COLUMNS), CHECK_LOG, run_id, "flatten")
+    return found
 
 
 # ------------------------------------------------------------------ Silver and Gold vehicles
@@ -137,14 +163,14 @@ def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     lh = _lh(spark, root)
     dimension = lh.dimension()
     if lh.dimension_published:
-        export_table(dimension, lh.path("export", "dim_charging_stations"))
-    return export_table(lh.fact(), lh.path("export", "fact_ev_registrations"))
+        export_table(dimension, lh.lasting("export", "dim_charging_stations"))
+    return export_table(lh.fact(), lh.lasting("export", "fact_ev_registrations"))
 
 
 def fact_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the fact with one folder per state and model year, so that readers open only what they need."""
     lh = _lh(spark, root)
-    return export_partitioned(lh.fact(), lh.path("export", "fact_by_state_and_year"), ["state", "model_year"])
+    return export_partitioned(lh.fact(), lh.lasting("export", "fact_by_state_and_year"), ["state", "model_year"])
 
 
 # ------------------------------------------------------------------ stations
@@ -193,6 +219,24 @@ def conform_station_rows(spark: SparkSession, root: str) -> DataFrame:
     return materialize(accepted, lh.path("pg_raw_charging_stations"), observe_rows=False)[0]
 
 
+def load_station_deliveries(spark: SparkSession, root: str, deliveries: DataFrame, now) -> DataFrame:
+    """Append JSON station objects to the typed station table, with defaults for members left out; returns the new rows.
+
+    Rows that break a rule of that table are appended to its rejected rows, with the rules.
+    """
+    lh = _lh(spark, root)
+    accepted, rejected = stations.conform(stations.read_deliveries(deliveries, now))
+    load = f"load-{uuid.uuid4().hex}"
+    write_run_rows(rejected, lh.lasting("station_deliveries_rejected"), load, "stations")
+    return write_run_rows(accepted, lh.lasting("station_deliveries"), load, "stations")
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every charging station with the period in which it held."""
+    lh = _lh(spark, root)
+    return _gold(lh, "station_history", lambda: stations.station_history(lh.table("station_changes")))
+
+
 def snapshot_duplicate_station_ids(spark: SparkSession, root: str) -> DataFrame:
     """Station ids that occur more than once within one snapshot, with distinct variants."""
     return stations.snapshot_duplicate_ids(_lh(spark, root).table("station_snapshots"))
@@ -313,6 +357,12 @@ def coverage_by_tier(spark: SparkSession, root: str) -> DataFrame:
     return metrics.coverage_by_tier(lh.fact(), lh.dimension())
 
 
+def fast_charger_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from each city's vehicles to the nearest fast charger, across city limits."""
+    lh = _lh(spark, root)
+    return metrics.fast_charger_distance(lh.fact(), lh.dimension())
+
+
 def make_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Each make's share of registrations within its state, with its rank."""
     return metrics.make_share_by_state(_lh(spark, root).fact())
@@ -377,8 +427,8 @@ def run_bronze_vehicle_checks(spark: SparkSession, root: str, run_id: str = DEFA
     raw = lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
     results = quality.bronze_vehicle_checks(raw, staged_documents(spark, root), run_id, now)
-    _appended(lh, quarantine.quarantine_vehicles(raw, run_id, now), "dlq_bronze", run_id)
-    return _appended(lh, results, "audit_dq_results", run_id)
+    _appended(lh, quarantine.quarantine_vehicles(raw, run_id, now), BRONZE_QUEUE, run_id, "vehicles")
+    return _appended(lh, results, CHECK_LOG, run_id, "bronze_vehicles")
 
 
 def quarantine_bronze_vehicles(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
@@ -386,7 +436,7 @@ def quarantine_bronze_vehicles(spark: SparkSession, root: str, run_id: str = DEF
     lh = _lh(spark, root)
     raw = lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
-    return _appended(lh, quarantine.quarantine_vehicles(raw, run_id, now), "dlq_bronze", run_id)
+    return _appended(lh, quarantine.quarantine_vehicles(raw, run_id, now), BRONZE_QUEUE, run_id, "vehicles")
 
 
 def run_bronze_station_checks(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
@@ -396,8 +446,8 @@ def run_bronze_station_checks(spark: SparkSession, root: str, run_id: str = DEFA
     now = now if now is not None else as_of(state, "merged_at")
     source = stations.latest_snapshot(lh.table("station_snapshots"))
     results = quality.bronze_station_checks(state, source, run_id, now)
-    _appended(lh, quarantine.quarantine_station_power(state, run_id, now), "dlq_bronze_stations", run_id)
-    return _appended(lh, results, "audit_dq_results_stations", run_id)
+    _appended(lh, quarantine.quarantine_station_power(state, run_id, now), BRONZE_QUEUE, run_id, "stations")
+    return _appended(lh, results, CHECK_LOG, run_id, "bronze_stations")
 
 
 def quarantine_station_power(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
@@ -405,7 +455,7 @@ def quarantine_station_power(spark: SparkSession, root: str, run_id: str = DEFAU
     lh = _lh(spark, root)
     state = lh.station_state()
     now = now if now is not None else as_of(state, "merged_at")
-    return _appended(lh, quarantine.quarantine_station_power(state, run_id, now), "dlq_bronze_stations", run_id)
+    return _appended(lh, quarantine.quarantine_station_power(state, run_id, now), BRONZE_QUEUE, run_id, "stations")
 
 
 def run_silver_vehicle_checks(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
@@ -414,8 +464,8 @@ def run_silver_vehicle_checks(spark: SparkSession, root: str, run_id: str = DEFA
     silver, raw = lh.silver_vehicles(), lh.table("ev_raw_records")
     now = now if now is not None else as_of(raw, "loaded_at")
     results = quality.silver_vehicle_checks(silver, raw, run_id, now)
-    _appended(lh, quarantine.quarantine_silver(silver, run_id, now), "dlq_silver", run_id)
-    return _appended(lh, results, "audit_dq_results_silver", run_id)
+    _appended(lh, quarantine.quarantine_silver(silver, run_id, now), SILVER_QUEUE, run_id, "vehicles")
+    return _appended(lh, results, CHECK_LOG, run_id, "silver_vehicles")
 
 
 def run_comprehensive_checks(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, now=None) -> DataFrame:
@@ -425,7 +475,28 @@ def run_comprehensive_checks(spark: SparkSession, root: str, run_id: str = DEFAU
     now = now if now is not None else as_of(raw, "loaded_at")
     refs = metrics.city_reference_counts(lh.fact(), lh.dimension())
     results = quality.comprehensive_checks(raw, silver, refs, run_id, now)
-    return _appended(lh, results, "audit_dq_results_comprehensive", run_id)
+    logged = results.withColumns({c: F.lit(None).cast("string") for c in ("table_name", "details")})
+    return _appended(lh, logged.select(*DQ_RESULT_COLUMNS), CHECK_LOG, run_id, "comprehensive").select(results.columns)
+
+
+def full_quality_run(spark: SparkSession, root: str, run_id: str = "full", now=None) -> DataFrame:
+    """All check suites under one run id, with the dead-letter entries that the run leaves for each check.
+
+    Results go to one check log and failing rows to their layer's queue. Repeating a run
+    id replaces its results and entries. FAIL and WARN results are logged as alerts.
+    """
+    now = now if now is not None else as_of(_lh(spark, root).table("ev_raw_records"), "loaded_at")
+    suites = (run_bronze_vehicle_checks, run_bronze_station_checks, run_silver_vehicle_checks, run_comprehensive_checks)
+    logged = [suite(spark, root, run_id, now) for suite in suites]
+    results = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), logged)
+    for alert in audit.alerts(results, now).collect():
+        LOG.warning("%s: %s failed %s of %s rows", alert.status, alert.check_name, alert.rows_failed, alert.rows_checked)
+    queued = dead_letters(spark, root, "BRONZE", run_id).union(dead_letters(spark, root, "SILVER", run_id))
+    counts = queued.groupBy(F.col("failed_check").alias("check_name")).agg(F.count(F.lit(1)).alias("quarantined"))
+    return results.join(counts, "check_name", "left").select(
+        "run_id", "check_name", "layer", "check_type", "rows_checked", "rows_failed", "pass_rate", "status", "threshold",
+        F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
+    )
 
 
 # ------------------------------------------------------------------ audit history and quarantine
@@ -462,6 +533,11 @@ def quarantine_summary(spark: SparkSession, root: str, now=None) -> DataFrame:
     return quarantine.backlog(dlq, now)
 
 
+def silver_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Open Silver dead-letter entries per check and offending value."""
+    return quarantine.silver_backlog(_lh(spark, root).table("dlq_entries"))
+
+
 def resolve_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The dead-letter queue after applying steward decisions; redriven payloads are written aside."""
     lh = _lh(spark, root)
@@ -470,39 +546,87 @@ def resolve_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return materialize(updated, lh.path("dlq_entries_resolved"), observe_rows=False)[0].select(*DLQ_COLUMNS)
 
 
+def _reentered(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Return redriven vehicle payloads to Bronze and Silver; (the Silver table, one row per payload).
+
+    Payloads that still lack a VIN or make go back to the Bronze queue. The others are
+    appended to the raw records under their entry's id and merged into Silver, where
+    only the buckets that they fall into are rewritten.
+    """
+    lh = _lh(spark, root)
+    _, redriven = quarantine.resolve(lh.table("dlq_entries"), lh.table("dlq_decisions"))
+    records = redriven.where(r"payload RLIKE '^\\s*\\['").selectExpr(
+        "payload AS raw_data", "dlq_id AS source_file_name", "0L AS source_file_row", "decided_at AS loaded_at"
+    )
+    records = materialize(records, lh.path("redriven_vehicles"), observe_rows=False)[0]
+    failing = quarantine.quarantine_vehicles(records, "redriven")
+    failing = _appended(lh, failing, BRONZE_QUEUE, "redriven", "vehicles")
+    failed_texts = failing.select(F.col("raw_record").alias("raw_data")).distinct()
+    passing = write_run_rows(records.join(failed_texts, "raw_data", "left_anti"), lh.lasting(RAW_LOADS), "redriven")
+
+    table = KeyedTable(spark, lh.path("silver_with_redriven"), vehicles.SILVER_KEYS, vehicles.SILVER_RANK)
+    if not exists(spark, table.path):
+        table.merge(vehicles.silver_candidates(lh.table("ev_raw_records")))
+    rows = materialize(vehicles.silver_candidates(passing), lh.path("redriven_candidates"), observe_rows=False)[0]
+    table.merge(rows)
+    silver = table.read(rows.schema).select(*vehicles.SILVER_COLUMNS)
+
+    def listed(frame: DataFrame, name: str) -> DataFrame:
+        return frame.select("source_file_name", "loaded_at").distinct().withColumn(name, F.lit(True))
+
+    entry = ["source_file_name", "loaded_at"]
+    log = records.join(listed(passing, "passed"), entry, "left").join(listed(silver, "in_silver"), entry, "left").selectExpr(
+        "source_file_name AS dlq_id", "coalesce(passed, false) AS now_passes", "coalesce(in_silver, false) AS in_silver"
+    )
+    return silver, write_run_rows(log, lh.lasting("redriven_entries"), "redriven")
+
+
+def reenter_fixed_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Silver vehicles after steward-fixed records have gone back through Bronze.
+
+    A fixed record counts as loaded when it was decided on: it replaces older loads of
+    its vehicle and yields to newer ones. Running again changes nothing.
+    """
+    return _reentered(spark, root)[0]
+
+
 def redrive_quarantined_records(spark: SparkSession, root: str) -> DataFrame:
-    """Send redriven dead-letter payloads back through the checks they failed.
+    """Send redriven dead-letter payloads back through the checks they failed, and say which now pass.
 
-    Vehicle payloads go through the Bronze VIN and make tests and the Silver
-    build (they must reach Silver); station payloads through the power range.
-    One row per redriven entry: its source, check, the key fields read back
-    from the payload and whether it now passes.
+    Vehicle payloads enter Bronze and Silver if they pass (see ``reenter_fixed_vehicles``);
+    ``in_silver`` tells whether the Silver table then holds them or a newer load.
+    Station payloads are held to the power range and enter no table.
     """
     lh = _lh(spark, root)
     _, redriven = quarantine.resolve(lh.table("dlq_entries"), lh.table("dlq_decisions"))
-    is_vehicle = F.upper("source_table").contains("RAW_EV_POPULATION")
-    rec = json_array("payload")
-    veh = redriven.filter(is_vehicle).withColumn("rec", rec).select(
-        "dlq_id", "source_table", "failed_check",
-        position(F.col("rec"), vehicles.VIN_POS).alias("key"),
-        (~quality.missing_text(F.col("rec"), vehicles.VIN_POS)
-         & ~quality.missing_text(F.col("rec"), vehicles.MAKE_POS)
-         & (vehicles.width(F.col("rec")) > vehicles.VIN_POS)).alias("now_passes"),
+    log = _reentered(spark, root)[1]
+    vehicle = redriven.join(log, "dlq_id").select(
+        "dlq_id", "source_table", "failed_check", position(json_array("payload"), vehicles.VIN_POS).alias("key"),
+        "now_passes", "in_silver",
     )
     station = F.from_json("payload", "STATION_ID bigint, POWER_LEVEL_KW bigint")
-    sta = redriven.filter(~is_vehicle).withColumn("s", station).select(
-        "dlq_id", "source_table", "failed_check",
-        F.col("s.STATION_ID").cast("string").alias("key"),
-        F.coalesce(F.col("s.POWER_LEVEL_KW").between(stations.POWER_MIN, stations.POWER_MAX), F.lit(False))
-        .alias("now_passes"),
+    others = redriven.where(r"NOT payload RLIKE '^\\s*\\['").withColumn("s", station).select(
+        "dlq_id", "source_table", "failed_check", F.col("s.STATION_ID").cast("string").alias("key"),
+        F.coalesce(F.col("s.POWER_LEVEL_KW").between(stations.POWER_MIN, stations.POWER_MAX), F.lit(False)).alias("now_passes"),
+        F.lit(False).alias("in_silver"),
     )
-    return veh.unionByName(sta)
+    return vehicle.unionByName(others)
 
 
 def log_run_events(spark: SparkSession, root: str) -> DataFrame:
     """The audit run log: one row per distinct pipeline event with its duration in seconds."""
     lh = _lh(spark, root)
-    return _gold(lh, "audit_pipeline_log", lambda: audit.log_runs(lh.table("run_events")))
+    return _gold(lh, "audit_pipeline_log", lambda: _logged(lh, audit.log_runs(lh.table("run_events"))))
+
+
+def _logged(lh: Lakehouse, entries: DataFrame) -> DataFrame:
+    """Append the entries of events that the lasting run log does not have yet; returns its entries for all of them."""
+    table = lh.lasting("audit_pipeline_log")
+    fresh = entries
+    if exists(lh.spark, table):
+        fresh = entries.join(read_run_rows(lh.spark, table, entries.schema), "log_id", "left_anti")
+    write_run_rows(fresh.select(entries.columns), table, f"load-{uuid.uuid4().hex}")
+    return read_run_rows(lh.spark, table, entries.schema).join(entries.select("log_id"), "log_id", "left_semi")
 
 
 def run_duration_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -523,7 +647,9 @@ def approx_run_duration_percentiles(spark: SparkSession, root: str) -> DataFrame
 
 def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     """Bring Silver vehicles, fact, station dimension and the four Gold
-    aggregates up to date in one run; one row per table with its row count.
+    aggregates up to date in one run; one row per table with its row count and status.
+
+    A station dimension that failed its assertions is NOT PUBLISHED and has no count.
 
     Every table is rebuilt from the current inputs into a fresh folder, which
     then serves the session's later jobs.
@@ -534,5 +660,9 @@ def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     lh.dimension()
     for job in (ev_by_region, ev_by_make_model, ev_yoy_growth, charging_coverage):
         job(spark, root)
-    rows = [(name, built[1]) for name, built in lh._built.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    held_back = {"dim_charging_stations"} if lh.dimension_published is False else set()
+    rows = [
+        (name, None, "NOT PUBLISHED") if name in held_back else (name, built[1], "WRITTEN")
+        for name, built in lh._built.items()
+    ]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")

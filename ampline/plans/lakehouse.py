@@ -15,7 +15,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from ampline.operators import quality, stations, vehicles
-from ampline.session import fresh_folder
+from ampline.session import fresh_folder, lasting_folder
 from ampline.sources.sinks import materialize
 from ampline.sources.tables import read_table
 
@@ -41,6 +41,10 @@ class Lakehouse:
     def path(self, *parts: str) -> str:
         return os.path.join(self.work, *parts)
 
+    def lasting(self, *parts: str) -> str:
+        """Path of a table that later sessions go on with: audit logs, queues, loads and exports."""
+        return lasting_folder(self.spark, self.source, os.path.join(*parts))
+
     def _once(self, name: str, build) -> tuple[DataFrame, int | None]:
         with self._lock:
             if name not in self._built:

@@ -14,9 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampline.operators import audit, quality, stations
+from ampline.operators import audit, quality, quarantine, stations
+from ampline.plans import jobs
 from ampline.plans.lakehouse import lakehouse
 from ampline.session import fresh_folder
+from ampline.sources.sinks import write_run_rows
 from ampline.sources.tables import SCHEMAS, table_path
 from ampline.streaming import changes, ingest, versions
 from ampline.streaming import vehicles as vstream
@@ -109,20 +111,25 @@ def streaming_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     raw = lakehouse(spark, root).table("ev_raw_records")
     now = raw.agg(F.max("loaded_at")).first()[0]
     vstream.quality_gate_stream(spark, _stream(spark, root, "ev_raw_records"), work, os.path.join(work, "_chk"), now)
-    return spark.read.parquet(os.path.join(work, "dq_results")).withColumnRenamed("run_partition", "gate_run")
+    logged = spark.read.parquet(os.path.join(work, "dq_results"))
+    return logged.withColumnRenamed("run_partition", "gate_run").drop("part")
 
 
-def hourly_bronze_cycle(spark: SparkSession, root: str, run_id: str = "hourly") -> DataFrame:
+def hourly_bronze_cycle(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Flatten new staged documents, merge station changes, then run the Bronze
     gate; a step with no new input is skipped.
 
+    Tables and stream positions last from cycle to cycle, in this session or a later
+    one. The gate logs its results and quarantines failing rows under the cycle's run id.
+
     Returns the cycle's run log: one row per step with its status (RAN or
     SKIPPED), rows affected, start and end times, whole-second duration and
     the user that ran it.
     """
-    work = fresh_folder(spark, "hourly")
-    staging, raw_out = os.path.join(work, "staging"), os.path.join(work, "raw_new")
     lh = lakehouse(spark, root)
+    work = lh.lasting("hourly")
+    staging, raw_out = os.path.join(work, "staging"), os.path.join(work, "raw_new")
+    run_id = run_id or f"hourly-{datetime.datetime.now():%Y%m%dT%H%M%S%f}"
     steps = []
 
     def step(name: str, run) -> int:
@@ -158,8 +165,9 @@ def hourly_bronze_cycle(spark: SparkSession, root: str, run_id: str = "hourly")
         v = quality.bronze_vehicle_checks(raw, staged, run_id, now)
         st = changes.current_state(spark, state)
         s = quality.bronze_station_checks(st, stations.latest_snapshot(lh.table("station_snapshots")), run_id, now)
-        v.unionByName(s).write.mode("overwrite").parquet(os.path.join(work, "dq_results"))
-        return spark.read.parquet(os.path.join(work, "dq_results")).count()
+        write_run_rows(quarantine.quarantine_vehicles(raw, run_id, now), lh.lasting(jobs.BRONZE_QUEUE), run_id, "vehicles")
+        write_run_rows(quarantine.quarantine_station_power(st, run_id, now), lh.lasting(jobs.BRONZE_QUEUE), run_id, "stations")
+        return write_run_rows(v.unionByName(s), lh.lasting(jobs.CHECK_LOG), run_id, "hourly_gate").count()
 
     step("bronze_quality_gate", gate)
     log = spark.createDataFrame(

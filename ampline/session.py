@@ -7,6 +7,7 @@ an executor lost mid-job leaves nothing that other nodes cannot read.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import uuid
@@ -28,6 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return os.path.join(warehouse, "_ampline_work")
 
 
+def lasting_folder(spark: SparkSession, source: str, label: str) -> str:
+    """The folder that every session uses for ``label`` tables derived from the input tables at ``source``."""
+    name = hashlib.sha256(os.path.abspath(source).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), f"ampline-{name}", label)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")

@@ -1,7 +1,7 @@
 """Typed readers and writers."""
 
 from ampline.sources.tables import SCHEMAS, read_table, table_path
-from ampline.sources.sinks import materialize, export_table, write_run_partition
+from ampline.sources.sinks import materialize, export_table, write_run_rows
 
 __all__ = [
     "SCHEMAS",
@@ -9,5 +9,5 @@ __all__ = [
     "table_path",
     "materialize",
     "export_table",
-    "write_run_partition",
+    "write_run_rows",
 ]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import os
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def materialize(df: DataFrame, path: str, observe_rows: bool = True) -> tuple[DataFrame, int | None]:
@@ -49,16 +52,20 @@ def export_partitioned(df: DataFrame, path: str, columns: list[str]) -> DataFram
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
 
-def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
-    """Write ``df`` as the ``run_id`` partition of the table at ``path``.
+def write_run_rows(df: DataFrame, table: str, run_id: str, part: str = "all") -> DataFrame:
+    """Write ``df`` as what step ``part`` of run ``run_id`` adds to the table at ``table``; returns those rows.
 
-    Only that run's partition is replaced, so retrying a run rewrites the
-    same rows instead of appending them again.
+    The rows have a folder of their own. Repeating the step replaces that folder even
+    when nothing is left to write, so a retry leaves no rows of the first try, and the
+    rows of other steps and runs stay.
     """
-    (
-        df.withColumn("run_partition", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_partition")
-        .parquet(path)
-    )
+    path = os.path.join(table, f"run_partition={quote(run_id, safe='')}", f"part={part}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_run_rows(spark: SparkSession, table: str, schema: StructType, run_id: str | None = None) -> DataFrame:
+    """The rows of all runs of a table written by :func:`write_run_rows`, or of one run."""
+    stored = StructType([*schema.fields, StructField("run_partition", StringType()), StructField("part", StringType())])
+    rows = spark.read.schema(stored).parquet(table)
+    return (rows if run_id is None else rows.where(F.col("run_partition") == run_id)).select(*schema.fieldNames())

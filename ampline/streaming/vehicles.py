@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ampline.functions import json_array, normalize_city, position, trim_spaces
 from ampline.operators import quality, quarantine, vehicles
-from ampline.sources.sinks import write_run_partition
+from ampline.sources.sinks import write_run_rows
 from ampline.sources.tables import SCHEMAS
 from ampline.streaming import versions
 
@@ -148,8 +148,8 @@ def quality_gate_stream(spark: SparkSession, raw: DataFrame, audit: str, checkpo
             staged_empty = spark.createDataFrame([], "record_count bigint")
             results = quality.bronze_vehicle_checks(batch, staged_empty, run_id, now)
             results = results.filter(F.col("check_name") != "ROW_COUNT_STAGING_VS_BRONZE")
-            write_run_partition(results, os.path.join(audit, "dq_results"), run_id)
-            write_run_partition(quarantine.quarantine_vehicles(batch, run_id, now), os.path.join(audit, "dlq"), run_id)
+            write_run_rows(results, os.path.join(audit, "dq_results"), run_id)
+            write_run_rows(quarantine.quarantine_vehicles(batch, run_id, now), os.path.join(audit, "dlq"), run_id)
         finally:
             batch.unpersist()
 
