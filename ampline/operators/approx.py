@@ -7,38 +7,32 @@ from pyspark.sql import functions as F
 
 from ampline.operators.common import with_scalars
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Below this estimate a group is small enough to count exactly.
-EXACT_BELOW = 1000
+# Logarithm of the values that a distinct-count sketch holds. Up to so many the count is
+# exact; beyond, the relative standard error is one by the root of their number, 0.8 %.
+SKETCH_LOG_ENTRIES = 14
 # Rank accuracy of the quantile sketch: error about 1 / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_by(fact: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Estimated distinct ``col`` per group, exact for small groups.
+def distinct_sketches(rows: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Per group a theta sketch of the distinct non-null ``col``, and the row count.
 
-    Every group gets a HyperLogLog++ estimate in one aggregate. Groups whose
-    estimate is small are then counted exactly from their own rows (a
-    semi-join keeps only those rows), so small counts carry no sketch error
-    while large groups never shuffle their distinct values.
+    Sketches can be stored, and those of finer groups or of later rows merged into
+    coarser ones by :func:`estimate_distinct`, without reading the rows again.
     """
-    est = fact.groupBy(*keys).agg(
-        F.approx_count_distinct(col, DISTINCT_RSD).alias("approx"), F.count(F.lit(1)).alias("rows")
+    # A sketch skips empty texts; with a character in front they count like others.
+    value = F.concat(F.lit("="), F.col(col).cast("string"))
+    return rows.groupBy(*keys).agg(
+        F.theta_sketch_agg(value, SKETCH_LOG_ENTRIES).alias("sketch"), F.count(F.lit(1)).alias("rows")
     )
-    small = est.filter(F.col("approx") < EXACT_BELOW).select(*keys)
-    cond = [fact[k].eqNullSafe(small[k]) for k in keys]
-    exact = (
-        fact.join(small, cond, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(col).alias("exact"))
-    )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[est[k] for k in keys],
-        F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("approx_distinct"),
-        F.col("rows"),
+
+
+def estimate_distinct(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the sketches of each group; returns ``approx_distinct`` and ``rows``."""
+    merged = sketches.groupBy(*keys).agg(
+        F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES).alias("sketch"), F.sum("rows").alias("rows")
     )
+    return merged.select(*keys, F.theta_sketch_estimate("sketch").cast("bigint").alias("approx_distinct"), "rows")
 
 
 def approx_percentiles(df: DataFrame, key: str, col: str, qs: list[float], names: list[str]) -> DataFrame:

@@ -49,9 +49,12 @@ def by_region(fact: DataFrame) -> DataFrame:
 
 
 def share_of_total(groups: DataFrame, value: str, name: str, places: int = 2) -> DataFrame:
-    """Each group's ``value`` as a percentage of the sum over all groups."""
-    total = groups.agg(F.sum(value).alias("_total"))
-    return with_scalars(groups, total).withColumn(
+    """Each group's ``value`` as a percentage of the sum over all groups.
+
+    ``groups`` holds aggregated rows, few enough for one task; they are not computed a second time for the sum.
+    """
+    total = F.sum(value).over(Window.partitionBy(F.lit(1)))
+    return groups.withColumn("_total", total).withColumn(
         name, ratio_half_up(F.col(value), F.col("_total"), places, 100)
     ).drop("_total")
 

@@ -349,10 +349,9 @@ def vehicle_revisions(raw: DataFrame) -> DataFrame:
 
     Record texts are compared by a 128-bit digest and field values by 64-bit
     hashes (absent and JSON null share one value), so no text travels
-    through a shuffle. Rows are first reduced to one per distinct text of a
-    key, whose fields are equal by construction; per key, the number of
-    those rows is the revision count, and a field changed when its smallest
-    and largest hash differ. Distinct loads are counted alongside.
+    through a shuffle. Rows are first reduced to one per distinct text and load
+    of a key; per key, distinct texts are the revisions, and a field changed when
+    its smallest and largest hash differ. The records are read once.
     """
     parsed = raw.select(json_array("raw_data").alias("rec"), "raw_data", "source_file_name", "loaded_at")
     rec = F.col("rec")
@@ -369,22 +368,21 @@ def vehicle_revisions(raw: DataFrame) -> DataFrame:
             for name, pos, _ in VEHICLE_FIELDS[1:]
         ],
     )
-    texts = keyed.groupBy(*keys, "text").agg(*[F.expr(f"min({n}) AS {n}") for n in names])
+    texts = keyed.groupBy(*keys, "text", "load").agg(*[F.expr(f"min({n}) AS {n}") for n in names])
     per_key = (
         texts.groupBy(*keys)
         .agg(
-            F.expr("count(1) AS revisions"),
+            F.expr("count(DISTINCT text) AS revisions"),
+            F.expr("count(DISTINCT load) AS loads"),
             *[F.expr(f"min({n}) AS lo_{n}") for n in names],
             *[F.expr(f"max({n}) AS hi_{n}") for n in names],
         )
         .filter("has_vin AND revisions > 1")
     )
-    loads = keyed.select(*keys, "load").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("loads"))
-    out = per_key.join(loads, [per_key[k].eqNullSafe(loads[k]) for k in keys])
     flags = ", ".join(f"CASE WHEN lo_{n} <> hi_{n} THEN '{n}' END" for n in sorted(names))
-    return out.select(
-        per_key["vin_key"].alias("vin"),
-        per_key["year_key"].alias("model_year"),
+    return per_key.select(
+        F.col("vin_key").alias("vin"),
+        F.col("year_key").alias("model_year"),
         "revisions",
         "loads",
         F.expr(f"filter(array({flags}), x -> x IS NOT NULL)").alias("changed_fields"),

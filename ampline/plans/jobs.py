@@ -399,8 +399,10 @@ def sample_registrations(spark: SparkSession, root: str, fraction: float = 0.01,
 
 
 def approx_distinct_vins_by_county(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct VINs per state and county (exact for small counties)."""
-    est = approx.approx_distinct_by(_lh(spark, root).fact(), ["state", "county"], "vin")
+    """Estimated distinct VINs per state and county, from stored sketches (exact for small counties)."""
+    lh, keys = _lh(spark, root), ["state", "county"]
+    sketches = _gold(lh, "vin_sketches_by_county", lambda: approx.distinct_sketches(lh.fact(), keys, "vin"))
+    est = approx.estimate_distinct(sketches, keys)
     return est.select(
         "state", "county", F.col("approx_distinct").alias("approx_distinct_vins"), F.col("rows").alias("fact_rows")
     )
@@ -490,7 +492,7 @@ def full_quality_run(spark: SparkSession, root: str, run_id: str = "full", now=N
     logged = [suite(spark, root, run_id, now) for suite in suites]
     results = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), logged)
     for alert in audit.alerts(results, now).collect():
-        LOG.warning("%s: %s failed %s of %s rows", alert.status, alert.check_name, alert.rows_failed, alert.rows_checked)
+        LOG.warning("%s: %s failed for %s rows", alert.status, alert.check_name, alert.rows_failed)
     queued = dead_letters(spark, root, "BRONZE", run_id).union(dead_letters(spark, root, "SILVER", run_id))
     counts = queued.groupBy(F.col("failed_check").alias("check_name")).agg(F.count(F.lit(1)).alias("quarantined"))
     return results.join(counts, "check_name", "left").select(
