@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampline.llm.common import BLANK, settle
+from ampline.session import fresh_folder
 
 #: Labelled documents the classifier learns from: those with the smallest hash of their key.
 TRAINING_DOCUMENTS = 20_000
@@ -51,7 +52,10 @@ def learn(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING
         return [], None
     place = (F.array_position(F.lit(domains), F.col("domain")) - 1).cast("double")
     fit = LogisticRegression(maxIter=40, regParam=PENALTY, standardization=False)
-    return domains, fit.fit(known.select(place.alias("label"), "features"))
+    path = fresh_folder(docs.sparkSession, "domain-model")
+    fit.fit(known.select(place.alias("label"), "features")).save(path)
+    # A fitted model holds on to the session, which cannot always be sent to tasks; one read back does not.
+    return domains, LogisticRegressionModel.load(path)
 
 
 def with_shares(rows: DataFrame, domains: list[str], model: LogisticRegressionModel) -> DataFrame:
