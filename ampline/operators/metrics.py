@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ampline.functions import ratio_half_up, ratio_half_up_sql
 from ampline.operators.common import with_scalars
 from ampline.operators.nearest import nearest_km
-from ampline.operators.stations import TIERS
+from ampline.operators.stations import POWER_MAX, POWER_MIN, TIERS
+from ampline.operators.vehicles import SILVER_KEYS, SILVER_RANK
 
 REGION = ["state", "county", "city"]
 GROWTH_YEARS = (2010, 2025)
@@ -270,6 +271,60 @@ ENRICH_FACT = ["vin", "model_year", "make", "model", "ev_type_short", "city", "c
 ENRICH_DIM = ["station_id", "station_name", "power_level_kw", "num_ports", "network", "charging_tier"]
 
 
+def _held_from(versions: DataFrame, key: list[str], rank: str, counted: list[str]) -> DataFrame:
+    """Changes per region and month when each key counts where its highest ranked version so far puts it.
+
+    ``versions`` has ``month``, ``held`` (whether the version counts at all), the region
+    and the ``counted`` amounts. A key adds its amounts in the month in which a version
+    takes over, and takes them back in the month in which the next one does.
+    """
+    named = ", ".join(["held", "state", "county", *counted])
+    best = versions.groupBy(*key, "month").agg(F.expr(f"max(struct({rank} AS rank, {named})) AS best"))
+    past = f"PARTITION BY {', '.join(key)} ORDER BY month"
+    taking = best.withColumn("before", F.expr(f"max(best) OVER ({past} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"))
+    taking = taking.where("before IS NULL OR best.rank > before.rank")
+    both = "explode(array(struct(best AS v, 1L AS sign), struct(before AS v, -1L AS sign))) AS e"
+    moves = taking.selectExpr("month", both).where("e.v.held")
+    return moves.groupBy("month", F.col("e.v.state").alias("state"), F.col("e.v.county").alias("county")).agg(
+        *[F.expr(f"sum(e.sign * e.v.{c}) AS {c}") for c in counted]
+    )
+
+
+def coverage_over_time(candidates: DataFrame, history: DataFrame) -> DataFrame:
+    """Vehicles, stations and ports per county at the end of each month in which vehicles were loaded.
+
+    ``candidates`` are the Silver rows of all raw records (``vehicles.silver_candidates``),
+    ``history`` the station history. Only changes are added up per month, so no month
+    is computed from all records again. Records without a load time count as loaded last.
+    """
+    month = "trunc(date({}), 'month')"
+    months = candidates.where("loaded_at IS NOT NULL").selectExpr(f"{month.format('loaded_at')} AS month").distinct()
+    loaded = with_scalars(candidates, months.agg(F.max("month").alias("last_month"))).selectExpr(
+        "*", f"coalesce({month.format('loaded_at')}, last_month) AS month", "true AS held", "1L AS evs"
+    )
+    evs = _held_from(loaded, SILVER_KEYS, SILVER_RANK, ["evs"]).selectExpr("*", "0L AS stations", "0L AS ports")
+    live = f"NOT is_deleted AND station_id IS NOT NULL AND power_level_kw BETWEEN {POWER_MIN} AND {POWER_MAX}"
+    versions = history.selectExpr(
+        "station_id", "version", f"{month.format('valid_from')} AS month", f"coalesce({live}, false) AS held",
+        "upper(state) AS state", "trim(upper(county)) AS county", "1L AS stations", "coalesce(num_ports, 0L) AS ports",
+    )
+    built = _held_from(versions, ["station_id"], "version", ["stations", "ports"]).selectExpr(
+        "month", "state", "county", "0L AS evs", "stations", "ports"
+    ).where("state IS NOT NULL AND county IS NOT NULL")
+    # Every region gets a row for every month: regions and months are few, however many vehicles there are.
+    regions = evs.select("state", "county").distinct()
+    every = with_scalars(regions, months.agg(F.collect_set("month").alias("months"))).selectExpr(
+        "explode(months) AS month", "state", "county", "0L AS evs", "0L AS stations", "0L AS ports"
+    )
+    moves = evs.select(built.columns).union(built).withColumn("is_month", F.lit(False)).union(every.withColumn("is_month", F.lit(True)))
+    monthly = moves.groupBy("state", "county", "month").agg(*[F.sum(c).alias(c) for c in ("evs", "stations", "ports")], F.max("is_month").alias("is_month"))
+    so_far = "OVER (PARTITION BY state, county ORDER BY month)"
+    totals = monthly.selectExpr("month", "state", "county", "is_month", *[f"sum({c}) {so_far} AS {c}" for c in ("evs", "stations", "ports")])
+    return totals.where("is_month AND evs > 0").selectExpr(
+        "month", "state", "county", "evs AS total_evs", "stations", "ports", "CASE WHEN ports > 0 THEN evs / ports END AS evs_per_port"
+    )
+
+
 POINT = r"^\\s*POINT\\s*\\(\\s*([-+]?[0-9]*\\.?[0-9]+)\\s+([-+]?[0-9]*\\.?[0-9]+)\\s*\\)\\s*$"
 
 

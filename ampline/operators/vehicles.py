@@ -389,6 +389,58 @@ def vehicle_revisions(raw: DataFrame) -> DataFrame:
     )
 
 
+def account_for_records(raw: DataFrame) -> DataFrame:
+    """Per load, what became of its records: kept in Silver, replaced by the same or another load, or too short.
+
+    ``quarantined`` counts records without a VIN or make among all of them. Records are
+    counted per key and load first, so a vehicle that is delivered very often costs one row per load.
+    """
+    load = "struct(loaded_at IS NULL, loaded_at, source_file_name)"
+    missing = " OR ".join(f"coalesce(size(rec), 0) <= {pos} OR get(rec, {pos}) = ''" for pos in (VIN_POS, MAKE_POS))
+    counted = (
+        raw.selectExpr("from_json(raw_data, 'array<string>') AS rec", "source_file_name", "loaded_at")
+        .selectExpr(
+            "source_file_name", "loaded_at", f"coalesce(size(rec), 0) > {VIN_POS} AS has_vin", f"get(rec, {VIN_POS}) AS vin_key",
+            f"get(rec, {YEAR_POS}) AS year_key", f"coalesce({missing}, false) AS failed",
+        )
+        .groupBy("source_file_name", "loaded_at", "has_vin", "vin_key", "year_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("failed"))
+    )
+    kept = counted.withColumn(
+        "is_kept", F.expr(f"has_vin AND {load} = max({load}) OVER (PARTITION BY has_vin, vin_key, year_key)")
+    )
+    return kept.groupBy("source_file_name", "loaded_at").agg(
+        F.sum("n").alias("records"),
+        F.expr("sum(if(has_vin, 0L, n)) AS too_short"),
+        F.count_if("is_kept").alias("in_silver"),
+        F.expr("sum(if(is_kept, n - 1, 0L)) AS replaced_in_load"),
+        F.expr("sum(if(has_vin AND NOT is_kept, n, 0L)) AS replaced_by_other_load"),
+        F.sum("failed").alias("quarantined"),
+    )
+
+
+def fill_unknown_ranges(fact: DataFrame) -> DataFrame:
+    """Each registration with its electric range, or else the median range of like vehicles.
+
+    Like vehicles have the same make, model and short type; those of the same model year
+    come first, then those of the nearest year with a known range, the earlier on a tie.
+    """
+    like = ["make", "model", "ev_type_short"]
+    years = (
+        fact.where("electric_range IS NOT NULL AND model_year IS NOT NULL")
+        .groupBy(*like, "model_year").agg(F.percentile("electric_range", 0.5).alias("median"))
+        .groupBy(*like).agg(F.collect_list(F.struct("model_year", "median")).alias("known_years"))
+    )
+    nearest = "array_min(transform(known_years, k -> struct(abs(k.model_year - model_year), k.model_year, k.median)))"
+    rows = fact.join(years, like, "left").withColumn("nearest", F.expr(f"CASE WHEN model_year IS NOT NULL THEN {nearest} END"))
+    return rows.selectExpr(
+        "vin", "model_year", "make", "model", "ev_type_short", "electric_range",
+        "coalesce(double(electric_range), nearest.median) AS filled_range",
+        "CASE WHEN electric_range IS NOT NULL THEN 'KNOWN' WHEN nearest IS NULL THEN 'NONE'"
+        " WHEN nearest.col1 = 0 THEN 'SAME_YEAR' ELSE 'OTHER_YEAR' END AS range_source",
+    )
+
+
 def preview(raw: DataFrame, k: int = 5) -> DataFrame:
     """A quick unordered look at ``k`` raw records as make, model and year text."""
     rec = json_array("raw_data")

@@ -109,6 +109,11 @@ def vehicle_revisions(spark: SparkSession, root: str) -> DataFrame:
     return vehicles.vehicle_revisions(_lh(spark, root).table("ev_raw_records"))
 
 
+def account_for_raw_records(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every raw record, per load: kept, replaced, too short, quarantined."""
+    return vehicles.account_for_records(_lh(spark, root).table("ev_raw_records"))
+
+
 def landed_file_listing(spark: SparkSession, root: str) -> DataFrame:
     """The landing area: per file name its deliveries, pick-up times, compression, size and shape."""
     return documents.file_listing(_lh(spark, root).table("ev_landing_docs"))
@@ -363,6 +368,17 @@ def fast_charger_distance(spark: SparkSession, root: str) -> DataFrame:
     return metrics.fast_charger_distance(lh.fact(), lh.dimension())
 
 
+def coverage_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles, stations and ports per county at the end of each month, as known then."""
+    candidates = vehicles.silver_candidates(_lh(spark, root).table("ev_raw_records"))
+    return metrics.coverage_over_time(candidates, station_history(spark, root))
+
+
+def fill_unknown_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations with unknown electric ranges filled from like vehicles."""
+    return vehicles.fill_unknown_ranges(_lh(spark, root).fact())
+
+
 def make_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Each make's share of registrations within its state, with its rank."""
     return metrics.make_share_by_state(_lh(spark, root).fact())
