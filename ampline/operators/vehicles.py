@@ -242,15 +242,16 @@ def silver_candidates(raw: DataFrame) -> DataFrame:
     )
 
 
-def fact_registrations(silver: DataFrame) -> DataFrame:
+def fact_registrations(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Gold registration fact: short EV type, clean-fuel flag, registration time.
 
     Any type other than the exact BEV text, NULL included, is PHEV; the
-    eligibility flag is a case-sensitive search for ``Eligible``.
+    eligibility flag is a case-sensitive search for ``Eligible``. Columns in ``keep`` come first.
     """
     short = F.when(F.col("ev_type") == F.lit(BEV_TEXT), F.lit("BEV")).otherwise(F.lit("PHEV"))
     eligible = F.coalesce(F.col("cafv_eligibility").contains("Eligible"), F.lit(False))
     return silver.select(
+        *keep,
         *[c for c in FACT_COLUMNS[:-3]],
         short.alias("ev_type_short"),
         eligible.alias("is_cafv_eligible"),
@@ -349,9 +350,10 @@ def vehicle_revisions(raw: DataFrame) -> DataFrame:
 
     Record texts are compared by a 128-bit digest and field values by 64-bit
     hashes (absent and JSON null share one value), so no text travels
-    through a shuffle. Rows are first reduced to one per distinct text and load
-    of a key; per key, distinct texts are the revisions, and a field changed when
-    its smallest and largest hash differ. The records are read once.
+    through a shuffle. Rows are first reduced to one per distinct text of a
+    key, whose fields are equal by construction; per key, the number of
+    those rows is the revision count, and a field changed when its smallest
+    and largest hash differ. Distinct loads are counted alongside.
     """
     parsed = raw.select(json_array("raw_data").alias("rec"), "raw_data", "source_file_name", "loaded_at")
     rec = F.col("rec")
@@ -368,27 +370,47 @@ def vehicle_revisions(raw: DataFrame) -> DataFrame:
             for name, pos, _ in VEHICLE_FIELDS[1:]
         ],
     )
-    texts = keyed.groupBy(*keys, "text", "load").agg(*[F.expr(f"min({n}) AS {n}") for n in names])
+    texts = keyed.groupBy(*keys, "text").agg(*[F.expr(f"min({n}) AS {n}") for n in names])
     per_key = (
         texts.groupBy(*keys)
         .agg(
-            F.expr("count(DISTINCT text) AS revisions"),
-            F.expr("count(DISTINCT load) AS loads"),
+            F.expr("count(1) AS revisions"),
             *[F.expr(f"min({n}) AS lo_{n}") for n in names],
             *[F.expr(f"max({n}) AS hi_{n}") for n in names],
         )
         .filter("has_vin AND revisions > 1")
     )
+    loads = keyed.select(*keys, "load").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("loads"))
+    out = per_key.join(loads, [per_key[k].eqNullSafe(loads[k]) for k in keys])
     flags = ", ".join(f"CASE WHEN lo_{n} <> hi_{n} THEN '{n}' END" for n in sorted(names))
-    return per_key.select(
-        F.col("vin_key").alias("vin"),
-        F.col("year_key").alias("model_year"),
+    return out.select(
+        per_key["vin_key"].alias("vin"),
+        per_key["year_key"].alias("model_year"),
         "revisions",
         "loads",
         F.expr(f"filter(array({flags}), x -> x IS NOT NULL)").alias("changed_fields"),
     )
 
 
+def registration_changes(raw: DataFrame) -> DataFrame:
+    """The fact rows that each load added (``INSERT``) or changed (``UPDATE``), for copies of the fact elsewhere.
+
+    A load is all records with one load time, an unknown one being the last. Applied in
+    order, the changes give the fact; a load that repeats what is known gives none.
+    Records are reduced to one per vehicle and load before loads are compared.
+    """
+    per_load = (
+        keyed_candidates(raw).groupBy(*SILVER_KEYS, "has_vin", F.col("cand.loaded_at").alias("load_time"))
+        .agg(F.max("cand").alias("cand")).where("has_vin")
+    )
+    rows = clean_vehicle_rows(per_load, "cand.rec", "cand.source_file_name", "cand.loaded_at", keep=tuple(SILVER_KEYS))
+    rows = rows.withColumn("content", F.struct(*FIELD_NAMES))
+    order = "PARTITION BY vin_key, year_key ORDER BY loaded_at IS NULL, loaded_at"
+    rows = rows.withColumn("previous", F.expr(f"lag(content) OVER ({order})")).where("NOT content <=> previous")
+    rows = rows.withColumn("change", F.expr("if(previous IS NULL, 'INSERT', 'UPDATE')"))
+    return fact_registrations(rows, keep=("change",))
+
+
 def account_for_records(raw: DataFrame) -> DataFrame:
     """Per load, what became of its records: kept in Silver, replaced by the same or another load, or too short.
 

@@ -172,6 +172,23 @@ def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     return export_table(lh.fact(), lh.lasting("export", "fact_ev_registrations"))
 
 
+def registration_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the registrations that loads have added or changed since the last call; returns all published changes."""
+    lh = _lh(spark, root)
+    table = lh.lasting("export", "registration_changes")
+    changes = vehicles.registration_changes(lh.table("ev_raw_records"))
+    fresh = changes
+    if exists(spark, table):
+        known = read_run_rows(spark, table, changes.schema).select(
+            F.col("vin").alias("known_vin"), F.col("model_year").alias("known_year"), F.col("registered_at").alias("known_at")
+        )
+        same = F.expr("vin <=> known_vin AND model_year <=> known_year AND registered_at <=> known_at")
+        fresh = materialize(changes.join(known, same, "left_anti"), lh.path("fresh_changes"), observe_rows=False)[0]
+    if fresh is changes or not fresh.isEmpty():
+        write_run_rows(fresh, table, f"load-{uuid.uuid4().hex}")
+    return read_run_rows(spark, table, changes.schema)
+
+
 def fact_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the fact with one folder per state and model year, so that readers open only what they need."""
     lh = _lh(spark, root)

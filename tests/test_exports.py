@@ -3,6 +3,7 @@
 import os
 
 from ampline.operators import metrics
+from ampline.plans import jobs
 from ampline.sources.sinks import export_partitioned
 
 
@@ -27,3 +28,13 @@ def test_zero_ports_count_as_one(spark):
     )
     for ports in ("joined", "distinct"):
         assert metrics.coverage(fact, dim, ports=ports).first().coverage_status == "Well-served"
+
+
+def test_changes_are_published_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = sorted(map(repr, jobs.registration_changes(spark, root).collect()))
+    again = jobs.registration_changes(spark, root)
+    assert sorted(map(repr, again.collect())) == first
+    assert again.where("change = 'INSERT'").count() == jobs.build_registration_fact(spark, root).count()
+    folder = jobs.lakehouse(spark, root).lasting("export", "registration_changes")
+    assert len([f for f in os.listdir(folder) if f.startswith("run_partition=")]) == 1
