@@ -8,9 +8,14 @@ bitmaps that bound the overlap, and the rest are verified on whole sets.
 
 Documents with equal sets are one node throughout. Within an index entry, nodes
 are first compared with the node that has most frequent shingles, as the text that
-others were made from has. What that links needs no further pairs;
-pairs across components that are still apart are then all compared, so no link
-between different components is lost.
+others were made from has. What that links needs no further pairs.
+
+Nodes that are still apart are compared in full where an entry holds few of them.
+In a large entry they are indexed again, under the shingles in which they differ
+from the entry's leader: two texts that are similar to each other but not to the
+leader share part of these differences, while texts that were edited independently
+meet nowhere. So no link between different components is lost, and the
+pairs don't grow with the square of a group.
 """
 
 from __future__ import annotations
@@ -36,6 +41,10 @@ COUNTERS = 1 << 18
 FOLDED = 16
 #: An entry of frequent shingles is split over so many groups, each with a leader.
 SPLITS = 64
+#: Entries of up to so many nodes are compared pair by pair, larger ones by differences from their leader.
+PAIRED = 32
+#: How many bits of two folded bitmaps differ.
+DIFFERING = " + ".join(f"bit_count(get(folded, {i}) ^ get(other_folded, {i}))" for i in range(FOLDED))
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -69,10 +78,15 @@ def may_link(one: bytes, other: bytes, sizes: int) -> bool:
     return int(np.bitwise_count(a ^ b).sum()) * (WHOLE + PART) <= (WHOLE - PART) * sizes
 
 
+def folded_bitmap(bits: bytes) -> np.ndarray:
+    """The bitmap at the length that all sets have in common."""
+    return signed(np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, FOLDED)))
+
+
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bring the bitmaps to equal lengths."""
     for batch in batches:
-        folded = [signed(np.bitwise_xor.reduce(np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, FOLDED))) for x in batch.column(1)]
+        folded = [folded_bitmap(x.as_buffer()) for x in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(folded, pa.list_(pa.int64()))], names=["node", "folded"])
 
 
@@ -227,6 +241,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _whole_sets(wanted: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingles of each wanted `node`, from one text that has them."""
+    ids = described.join(wanted.distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct()
+    texts = docs.join(ids, docs["id"].eqNullSafe(ids["id"]), "left_semi").select("text")
+    return settle(texts.mapInArrow(_sets, "node bigint, items binary").dropDuplicates(["node"]), "shingle-sets")
+
+
 def _links(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
     """The distinct pairs `a`, `b` of nodes that are similar."""
     nodes = described.groupBy("node").agg(F.min("id").alias("id"), F.first("bits").alias("bits"), F.first("size").alias("size"))
@@ -237,9 +258,7 @@ def _links(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame
         .mapInArrow(_prune, "a bigint, b bigint"),
         "likely-pairs",
     )
-    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    ids = nodes.join(wanted, "node", "left_semi").select("id")
-    sets = settle(docs.join(ids, "id", "left_semi").select("text").mapInArrow(_sets, "node bigint, items binary").dropDuplicates(["node"]), "shingle-sets")
+    sets = _whole_sets(likely.select(F.col("a").alias("node")).union(likely.select("b")), described, docs)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("items").alias(f"{name}_items"))
     return settle(
         likely.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_items", "b_items").mapInArrow(_verify, "a bigint, b bigint"),
@@ -272,7 +291,19 @@ def near_copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
         "shared-signatures",
     )
     linked = _lead_links(shared, described, docs)
-    apart = _apart(_open_entries(shared, components(linked)), described)
+    entries = _open_entries(shared, components(linked))
+    top = settle(
+        entries.groupBy("signature").agg(
+            F.count(F.lit(1)).alias("nodes"), F.max(F.struct(F.coalesce("common", F.lit(0)), "node"))["node"].alias("leader")
+        ),
+        "entry-leaders",
+    )
+    few = entries.join(top.where(F.col("nodes") <= PAIRED), "signature", "left_semi")
+    many = entries.join(top.where(F.col("nodes") > PAIRED), "signature")
+    differing = _differences(many, described, docs, load)
+    led = differing.where("linked").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    linked = linked.union(led).distinct()
+    apart = _apart(few, described).union(_apart_from_leader(differing)).distinct()
     linked = linked.union(_links(apart.join(linked, ["a", "b"], "left_anti"), described, docs))
     return _grouped(described, components(linked)).withColumnsRenamed({"id": key, "size": "n_shingles"})
 
@@ -316,6 +347,80 @@ def _open_entries(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     return settle(rows.join(first.select("signature").distinct(), "signature", "left_semi"), "open-entries")
 
 
+def differences(found: np.ndarray, lead: np.ndarray, load: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Where a set differs from a leader's, as far as it must be indexed to meet all sets that it links with.
+
+    Gives the number of differing shingles, the least number of them that it shares
+    with a similar set that doesn't link with the leader, the shingles to index and
+    how many of the differences are left from each one on.
+
+    Let x and y be similar, p the leader and D(x) the shingles that only one of x
+    and p has. The shingles that only one of x and y has are those in one of D(x) and D(y).
+    These are at most a seventh of |x| + |y|, so D(x) and D(y) share at least
+    half of |D(x)| + |D(y)| - (|x| + |y|) / 7, which is above 0 unless both link with p.
+    D(x) is ordered: first what x adds, rare shingles first, then what it lacks.
+    The first shared difference has enough others behind it. If it is an added one,
+    y lacks all that x adds before it, which is a quarter of x at most. If not, x and
+    y share nothing that p lacks, and what x lacks before it is in y: a third of x at most.
+    """
+    added, lacking = np.setdiff1d(found, lead, assume_unique=True), np.setdiff1d(lead, found, assume_unique=True)
+    added = added[np.argsort(load[counter_of(added)], kind="stable")]
+    total, sizes = len(added) + len(lacking), len(found) + len(lead)
+    share, gap = WHOLE + PART, WHOLE - PART
+    least = (share * total + gap * (len(lead) - len(found))) // (2 * share) + 1
+    needed = least if share * total <= gap * sizes else max(1, -((gap * sizes - share * total) // (2 * share)))
+    first = min(len(added), len(found) * gap // WHOLE + 1, max(0, total - needed + 1))
+    behind = (gap * (len(lead) - len(lacking)) - PART * len(added)) // PART
+    second = max(0, min(len(lacking), len(found) * gap // PART + 1, behind + 1, total - needed + 1 - len(added)))
+    rest = np.concatenate([total - np.arange(first), len(lacking) - np.arange(second)])
+    return total, least, np.concatenate([added[:first], lacking[:second]]), rest
+
+
+def _differ(batches: Iterator[pa.RecordBatch], load: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for one, other in zip(batch.column(3), batch.column(4), strict=True):
+            found, lead = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            total, least, items, rest = differences(found, lead, load)
+            linked = (WHOLE + PART) * total <= (WHOLE - PART) * (len(found) + len(lead))
+            rows.append((len(found), total, least, linked, folded_bitmap(bitmap(found)), signed(items), rest))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), *[pa.list_(pa.int64())] * 3)
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], *columns],
+            names=["node", "leader", "component", "size", "total", "least", "linked", "folded", "items", "rest"],
+        )
+
+
+def _differences(entries: DataFrame, described: DataFrame, docs: DataFrame, load: np.ndarray) -> DataFrame:
+    """A row for each node and leader of its entries, with the differences to index."""
+    led = settle(entries.where("node <> leader").select("node", "leader", "component").distinct(), "led-nodes")
+    sets = _whole_sets(led.select("node").union(led.select("leader")), described, docs)
+    both = led.join(sets, "node").join(sets.select(F.col("node").alias("leader"), F.col("items").alias("lead_items")), "leader")
+    schema = (
+        "node bigint, leader bigint, component bigint, size bigint, total bigint, least bigint, linked boolean, "
+        "folded array<bigint>, items array<bigint>, rest array<bigint>"
+    )
+    return settle(both.select("node", "leader", "component", "items", "lead_items").mapInArrow(partial(_differ, load=load), schema), "differences")
+
+
+def _apart_from_leader(differing: DataFrame) -> DataFrame:
+    """Pairs that share enough of their differences from a leader to be similar; one of them doesn't link with it."""
+    rows = differing.select("*", F.explode(F.arrays_zip("items", "rest")).alias("x")).select(
+        "leader", "x.items", "x.rest", "node", "component", "size", "total", "linked", "folded", (F.col("x.rest") >= F.col("least")).alias("early")
+    )
+    other = rows.where("not linked").select("leader", "items", *(F.col(c).alias(f"other_{c}") for c in rows.columns[2:]))
+    share, gap = WHOLE + PART, WHOLE - PART
+    return (
+        rows.where("early").join(other, ["leader", "items"])
+        .where("component <> other_component and (linked or (other_early and node < other_node))")
+        .where(_comparable(F.col("size"), F.col("other_size")))
+        .where(f"{share} * (total + other_total) - {gap} * (size + other_size) <= {2 * share} * least(rest, other_rest)")
+        .where(f"({DIFFERING}) * {share} <= {gap} * (size + other_size)")
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+    )
+
+
 def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
     """All pairs that share an entry, may be similar and are in different components.
 
@@ -329,7 +434,6 @@ def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
     bitmaps = described.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("bits").alias("bits"))
     entries = entries.join(bitmaps.mapInArrow(_fold, "node bigint, folded array<bigint>"), "node")
     other = entries.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "common", "place", "folded")))
-    differing = " + ".join(f"bit_count(get(folded, {i}) ^ get(other_folded, {i}))" for i in range(FOLDED))
     enough = (WHOLE + PART) * F.least("common", "other_common") >= PART * (F.col("size") + F.col("other_size"))
     enough &= F.least("place", "other_place") == 0
     rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
@@ -339,7 +443,7 @@ def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
         .where("node < other_node and component <> other_component")
         .where(_comparable(F.col("size"), F.col("other_size")))
         .where(F.when(F.col("common").isNull(), early).otherwise(enough))
-        .where(f"({differing}) * {WHOLE + PART} <= {WHOLE - PART} * (size + other_size)")
+        .where(f"({DIFFERING}) * {WHOLE + PART} <= {WHOLE - PART} * (size + other_size)")
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         .distinct()
     )
