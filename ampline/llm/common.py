@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampline.session import fresh_folder
+from ampline.session import fresh_folder, shuffles_removed
 
 #: The characters that separate words: blank and the controls from tab to carriage return.
 BLANK = r"\x20\x09-\x0D"
@@ -26,7 +26,8 @@ def settle(frame: DataFrame, label: str, *, by: str | None = None) -> DataFrame:
     of that column gets its own folder, for steps that read one value at a time.
     """
     path = fresh_folder(frame.sparkSession, label)
-    frame.write.parquet(path, partitionBy=by)
+    with shuffles_removed(frame.sparkSession):
+        frame.write.parquet(path, partitionBy=by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
