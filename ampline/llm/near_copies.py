@@ -11,7 +11,9 @@ are first compared with the node that has most frequent shingles, as the text th
 others were made from has. What that links needs no further pairs.
 
 Nodes that are still apart are compared in full where an entry holds few of them.
-In a large entry they are indexed again, under the shingles in which they differ
+The prefixes are a little longer than one common shingle needs, so most texts that
+share a phrase with many others meet all similar ones in small entries as well. The
+others of a large entry are indexed again, under the shingles in which they differ
 from the entry's leader: two texts that are similar to each other but not to the
 leader share part of these differences, while texts that were edited independently
 meet nowhere. So no link between different components is lost, and the
@@ -43,6 +45,8 @@ FOLDED = 16
 SPLITS = 64
 #: Entries of up to so many nodes are compared pair by pair, larger ones by differences from their leader.
 PAIRED = 32
+#: A set is indexed under one rare shingle more than it must be, and under another for each so many that it has.
+FURTHER = 32
 #: How many bits of two folded bitmaps differ.
 DIFFERING = " + ".join(f"bit_count(get(folded, {i}) ^ get(other_folded, {i}))" for i in range(FOLDED))
 
@@ -139,6 +143,11 @@ def classes(size: int) -> list[tuple[int, int]]:
     return [(s, int((WHOLE / PART) ** s / 8)) for s in (scale, scale + 1)]
 
 
+def further(size: int) -> int:
+    """How many rare shingles a set is indexed under beyond those that a similar one must share."""
+    return 1 + size // FURTHER
+
+
 def signatures(found: np.ndarray, load: np.ndarray, limit: float) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """How many shingles are frequent, and what the set is indexed under: single rare shingles, and pairs of frequent ones of a class.
 
@@ -152,7 +161,7 @@ def signatures(found: np.ndarray, load: np.ndarray, limit: float) -> tuple[int,
     found, often = found[order], loads[order] > limit
     rare, common = found[~often], found[often]
     spare = len(found) * (WHOLE - PART) // WHOLE
-    singles = rare[: spare + 1]
+    singles = rare[: spare + 1 + further(len(found))]
     if len(rare) > spare:
         return len(common), singles, np.zeros(0, np.uint64), np.zeros(0, np.int32)
     combined, above = [], []
@@ -291,7 +300,7 @@ def near_copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
         "shared-signatures",
     )
     linked = _lead_links(shared, described, docs)
-    entries = _open_entries(shared, components(linked))
+    entries = _unmet(_open_entries(shared, components(linked)))
     top = settle(
         entries.groupBy("signature").agg(
             F.count(F.lit(1)).alias("nodes"), F.max(F.struct(F.coalesce("common", F.lit(0)), "node"))["node"].alias("leader")
@@ -333,18 +342,36 @@ def _open_entries(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     give the same pairs: of all entries that hold the same nodes, the first in the
     order of shingles stays. `place` is where a rare shingle comes in the order of its set;
     for frequent ones it is 0 in entries of the set's own scale, which so come first.
+    `nodes` is the size of the entry and `alike` the number of those it stands for.
     """
     rows = shared.select(
         "signature", "node", "size", "place",
-        F.when(F.col("split") >= 0, F.col("common")).alias("common"),
+        F.when(F.col("split") >= 0, F.col("common")).alias("common"), (F.col("size") - F.col("common")).alias("n_rare"),
     ).distinct()
     rows = rows.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     nodes = [F.sum(F.xxhash64("node", F.lit(seed)).cast("decimal(20)")).alias(f"nodes{seed}") for seed in (1, 2)]
     torn = rows.groupBy("signature", F.col("common").isNull().alias("rare")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("place").alias("place"), *nodes
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("place").alias("place"), F.count(F.lit(1)).alias("nodes"), *nodes
     )
-    first = torn.where("low <> high").groupBy("rare", "nodes1", "nodes2").agg(F.min(F.struct("place", "signature"))["signature"].alias("signature"))
-    return settle(rows.join(first.select("signature").distinct(), "signature", "left_semi"), "open-entries")
+    first = torn.where("low <> high").groupBy("rare", "nodes1", "nodes2").agg(
+        F.min(F.struct("place", "signature"))["signature"].alias("signature"), F.max("nodes").alias("nodes"), F.count(F.lit(1)).alias("alike")
+    )
+    first = first.groupBy("signature").agg(F.max("nodes").alias("nodes"), F.sum("alike").alias("alike"))
+    return settle(rows.join(first, "signature"), "open-entries")
+
+
+def _unmet(entries: DataFrame) -> DataFrame:
+    """The entries without the nodes of large ones that meet all similar nodes in small ones.
+
+    Similar sets lack at most a quarter of each other, so the first rare shingles that
+    they share are in both prefixes: one more than `further` gives for the smaller
+    set, if they have as many. Of a node in fewer large entries, one of these is small.
+    """
+    large = F.col("nodes") > PAIRED
+    held = entries.where(large & F.col("common").isNull()).groupBy("node").agg(F.sum("alike").alias("held"))
+    shared = f"least(n_rare - size * {WHOLE - PART} div {WHOLE}, 2 + (size * {PART} div {WHOLE}) div {FURTHER})"
+    rows = entries.join(held, "node", "left").where(~large | (F.coalesce("held", F.lit(0)) >= F.expr(shared)))
+    return settle(rows.drop("held", "n_rare", "nodes", "alike"), "unmet-entries")
 
 
 def differences(found: np.ndarray, lead: np.ndarray, load: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
@@ -427,7 +454,7 @@ def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
     Sets that share a rare shingle meet in the entry of one. So those that meet in
     an entry of frequent ones matter only if they can be similar by those alone.
     And of the rare shingles that two similar sets share, the first leaves enough
-    shingles behind it in both. Sets of one scale meet in its entries and those of
+    shingles behind it in both, and the next ones that both are indexed under hardly fewer. Sets of one scale meet in its entries and those of
     the next; the first are enough. Last, the folded bitmaps must allow a link as in
     `may_link`, so that texts that share no more than a passage give no row.
     """
@@ -437,6 +464,7 @@ def _apart(entries: DataFrame, described: DataFrame) -> DataFrame:
     enough = (WHOLE + PART) * F.least("common", "other_common") >= PART * (F.col("size") + F.col("other_size"))
     enough &= F.least("place", "other_place") == 0
     rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    rest += F.expr(f"1 + least(size, other_size) div {FURTHER}")
     early = (WHOLE + PART) * rest >= PART * (F.col("size") + F.col("other_size"))
     return (
         entries.join(other, "signature")
