@@ -4,6 +4,8 @@ import os
 
 from ampline.operators import metrics, vehicles
 from ampline.plans import jobs
+from ampline.plans.lakehouse import Lakehouse
+from ampline.sources.tables import SCHEMAS
 
 
 def _plan(df):
@@ -38,3 +40,16 @@ def test_dedup_folds_before_shuffle(spark, data_dir):
     raw = jobs.lakehouse(spark, os.path.join(data_dir, "sf0.001")).table("ev_raw_records")
     plan = _plan(vehicles.clean_vehicles(raw))
     assert "partial_max" in plan
+
+
+def test_vehicle_shuffles_grow_with_the_raw_table(spark, scratch, monkeypatch):
+    """The memory of a task stays the same when the raw table grows; the setting holds only while the table is built."""
+    name, seen = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+    monkeypatch.setattr("ampline.plans.lakehouse.materialize", lambda df, path: seen.append(int(spark.conf.get(name))) or (df, 0))
+    for size in (1 << 20, 1 << 30, 6 << 30):
+        lh = Lakehouse(spark, scratch, scratch)
+        lh.inputs = (("ev_raw_records.parquet", 0, size, 1), ("station_changes.parquet", 0, 1 << 40, 1))
+        monkeypatch.setattr(lh, "table", lambda _: spark.createDataFrame([], SCHEMAS["ev_raw_records"]))
+        lh.silver_vehicles()
+    assert seen == [int(spark.conf.get("spark.sql.shuffle.partitions")), 64, 384]
+    assert spark.conf.get(name, None) is None
