@@ -42,6 +42,15 @@ def test_dedup_folds_before_shuffle(spark, data_dir):
     assert "partial_max" in plan
 
 
+def test_records_are_dealt_out_before_they_are_sorted(spark, data_dir):
+    """A large row group is not parsed and sorted whole in the task that reads it."""
+    raw = jobs.lakehouse(spark, os.path.join(data_dir, "sf0.001")).table("ev_raw_records")
+    for job in (vehicles.clean_vehicles, vehicles.registration_changes):
+        above, dealt, below = _plan(job(raw)).partition("Exchange hashpartitioning(source_file_row")
+        assert dealt and "partial_max" in above and "Sort" in above
+        assert "partial_max" not in below and "Sort" not in below
+
+
 def test_vehicle_shuffles_grow_with_the_raw_table(spark, scratch, monkeypatch):
     """The memory of a task stays the same when the raw table grows; the setting holds only while the table is built."""
     name, seen = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
