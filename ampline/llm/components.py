@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from ampline.llm.common import settle
 
 
-def _star(links: DataFrame, *, larger: bool) -> DataFrame:
-    """Hook neighbours to the smallest neighbour: the larger ones, or the smaller ones and the node."""
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b")
-    if larger:
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        hooked = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        down = both.where("b < a")
-        least = down.groupBy("a").agg(F.min("b").alias("least"))
-        own = least.select("a", F.col("least").alias("b"))
-        hooked = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(own)
-    return hooked.where("a <> b").distinct()
+def _hooked(links: DataFrame) -> DataFrame:
+    """Add `least`, the smallest node that each `a` is linked with."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """Hook each node's larger neighbours to its smallest one, then its smaller neighbours and the node itself.
+
+    After the first step `a` is the larger end of every link, so the second one needs
+    no link from both ends. It moves the smaller neighbours; the smallest one's row is the node's own.
+    """
+    both = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    larger = _hooked(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b"))
+    moved = F.when(F.col("b") > F.col("least"), F.col("b")).otherwise(F.col("a"))
+    return _hooked(larger).select(moved.alias("a"), F.col("least").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,6 +38,6 @@ def components(links: DataFrame) -> DataFrame:
         if tuple(seen) == before:
             break
         before = tuple(seen)
-        state = settle(_star(_star(state, larger=True), larger=False), "links")
+        state = settle(_stars(state), "links")
     nodes = state.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(state.select("b", "b")).distinct()

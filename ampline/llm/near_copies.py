@@ -300,7 +300,8 @@ def near_copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
         "shared-signatures",
     )
     linked = _lead_links(shared, described, docs)
-    entries = _unmet(_open_entries(shared, components(linked)))
+    grouped = components(linked)
+    entries = _unmet(_open_entries(shared, grouped))
     top = settle(
         entries.groupBy("signature").agg(
             F.count(F.lit(1)).alias("nodes"), F.max(F.struct(F.coalesce("common", F.lit(0)), "node"))["node"].alias("leader")
@@ -311,27 +312,26 @@ def near_copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     many = entries.join(top.where(F.col("nodes") > PAIRED), "signature")
     differing = _differences(many, described, docs, load)
     led = differing.where("linked").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-    linked = linked.union(led).distinct()
     apart = _apart(few, described).union(_apart_from_leader(differing)).distinct()
-    linked = linked.union(_links(apart.join(linked, ["a", "b"], "left_anti"), described, docs))
-    return _grouped(described, components(linked)).withColumnsRenamed({"id": key, "size": "n_shingles"})
+    found = _links(apart.join(linked.union(led).distinct(), ["a", "b"], "left_anti"), described, docs)
+    # The first groups stand for their links, so that only new links are followed.
+    return _grouped(described, components(grouped.union(led).union(found).toDF("a", "b"))).withColumnsRenamed({"id": key, "size": "n_shingles"})
 
 
 def _lead_links(shared: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
     """Links of each node with the leader it shares most entries with, and between leaders of one entry."""
     leaders = shared.where("split >= 0 and node = high.node").select("signature", F.struct("common", "node", "size").alias("own"))
     top = leaders.groupBy("signature").agg(F.max("own").alias("lead"))
-    across = leaders.join(top, "signature").select("own.node", "own.size", "lead")
-    led = [shared.select("node", "size", F.col(lead).alias("lead")) for lead in ("low", "high")]
-    best = _best(across).union(_best(led[0])).union(_best(led[1])).distinct()
-    return _links(best, described, docs)
+    across = leaders.join(top, "signature").select("own.node", "own.size", F.lit("top").alias("kind"), "lead")
+    led = shared.selectExpr("node", "size", "stack(2, 'low', low, 'high', high) AS (kind, lead)")
+    return _links(_best(across.union(led)).distinct(), described, docs)
 
 
 def _best(led: DataFrame) -> DataFrame:
-    """Each node with the comparable leader that it meets most often."""
+    """Each node with the comparable leader of each kind that it meets most often."""
     pairs = led.where((F.col("node") != F.col("lead.node")) & _comparable(F.col("size"), F.col("lead.size")))
-    met = pairs.groupBy("node", F.col("lead.node").alias("other")).count()
-    best = met.groupBy("node").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
+    met = pairs.groupBy("kind", "node", F.col("lead.node").alias("other")).count()
+    best = met.groupBy("kind", "node").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
     return best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
 
 
@@ -487,5 +487,5 @@ def _grouped(described: DataFrame, grouped: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without those whose group has a smaller key; repeated rows stay once."""
-    dropped = near_copy_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    dropped = settle(near_copy_groups(docs).where("component_id <> doc_id").select("doc_id").distinct(), "dropped-copies")
     return drop_repeated_rows(docs.join(dropped, "doc_id", "left_anti").select(docs.columns))
