@@ -119,6 +119,28 @@ def test_coverage_equals_row_level_join(fact, dim):
     assert rows.count() == 6 + 0  # every fact row matches at most one station here
 
 
+def test_large_city_is_joined_in_many_tasks(spark):
+    """The rows of one city come from several tasks, also when its stations are too many to be broadcast."""
+    fact = spark.range(300).selectExpr(
+        "concat('V', id) AS vin", "2020L AS model_year", "'ACME' AS make", "'ONE' AS model", "'BEV' AS ev_type_short",
+        "if(id < 299, 'Seattle', NULL) AS city", "'KING' AS county", "if(id < 299, 'WA', 'OR') AS state",
+    )
+    dim = spark.range(1100).selectExpr(
+        "id AS station_id", "concat('S', id) AS station_name", "50L AS power_level_kw", "2L AS num_ports", "'net' AS network",
+        "'Level 2 Fast' AS charging_tier", "if(id < 1099, 'SEATTLE', 'Kent') AS city", "if(id < 1099, 'WA', 'OR') AS state",
+    )
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = metrics.enrich(fact, dim).withColumn("task", F.spark_partition_id())
+        got = rows.agg(F.count(F.lit(1)), F.count_distinct("vin", "station_id"), F.count_if(F.col("station_id").isNull())).first()
+        tasks = rows.where("city = 'Seattle'").select("task").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert tuple(got) == (299 * 1099 + 1, 299 * 1099, 1)
+    assert tasks > 1
+
+
 def test_region_laws(fact):
     region = metrics.by_region(fact)
     tot = region.agg(F.sum("total_evs"), F.sum(F.col("bev_count") + F.col("phev_count"))).first()
